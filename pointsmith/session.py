@@ -61,11 +61,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and scan it back.
 
     Used between the rounds of iterative jobs so plans stay short and a lost
-    executor recomputes from the checkpoint, not from the first round.
+    executor recomputes from the written table, not from the first round.
+    Unlike an RDD checkpoint of an uncached plan, the plan runs once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
