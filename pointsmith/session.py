@@ -71,3 +71,15 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle functions of ``module_name`` by value when sent to Python workers.
+
+    Grouped pandas functions then run on executors that do not have this
+    package installed; their bodies only import pandas and numpy.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
