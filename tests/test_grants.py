@@ -125,3 +125,16 @@ def test_point_buckets(spark):
 def test_page_arguments_are_corrected():
     assert clamp_page(0, 101) == (1, 20)
     assert clamp_page(3, 100) == (3, 100)
+
+
+def test_campaign_replay_keeps_stock_and_balances_consistent(spark, out_root):
+    from conftest import data_dir
+    from pointsmith.plans.replay import campaign_replay
+    root = data_dir("odd")
+    out = f"{out_root}/replay-odd"
+    balances_df = campaign_replay(spark, root, batches=2, out_dir=out)
+    live = spark.read.parquet(f"{root}/staff.parquet").filter("deleted_at IS NULL").count()
+    assert balances_df.count() == live
+    assert balances_df.filter("available_points < 0").count() == 0
+    stock = spark.read.parquet(f"{out}/window=0001/reward_products_final")
+    assert stock.filter("stock < 0 AND deleted_at IS NULL").count() == 0
