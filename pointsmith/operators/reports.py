@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pointsmith.operators.common import (
     ACTIVITY, FAILED, INITIAL, QUIZ, REDEEM, REFUNDED, SUCCESS, activity_cap, members,
     passing_rows, sum_if)
+from pointsmith.operators.limits import bounded_broadcast
 
 # Dashboard label for an empty office ("not given").
 OFFICE_NOT_GIVEN = "未填写"
@@ -214,7 +215,7 @@ def type_reach_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
         _count().alias("op_count"),
         F.approx_count_distinct(F.when(s, F.col("employee_id")), rsd).cast("bigint").alias("est"))
     # Exact counts only for types whose estimate is near the small-group limit.
-    small = (rows.filter(s).join(F.broadcast(approx.filter(F.col("est") < 1100).select("type")),
+    small = (rows.filter(s).join(bounded_broadcast(approx.filter(F.col("est") < 1100).select("type")),
                                  "type", "left_semi")
              .select("type", "employee_id").distinct()
              .groupBy("type").agg(_count().alias("exact")))
@@ -274,17 +275,29 @@ GROUP BY 1
 
 
 def type_cards(ledger: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Exactly three cards (initial, activity, redeem): lifetime and one-day figures, zero-filled."""
+    """Exactly three cards (initial, activity, redeem): lifetime and one-day figures, zero-filled.
+
+    All figures come from one aggregate over the three types' rows; the two
+    distinct counts share Spark's expand, and the report date is a scalar
+    subquery.
+    """
     spark = ledger.sparkSession
     cards = spark.createDataFrame([(t,) for t in CARD_TYPES], "type string")
-    life = type_stats(ledger).drop("position")
-    today = today_stats(ledger, as_of).select(
-        "type", F.col("participants").alias("today_participants"),
-        F.col("op_count").alias("today_op_count"), F.col("total_points").alias("today_points"))
-    figures = ["participants", "op_count", "total_points", "fail_count", "refund_count",
-               "today_participants", "today_op_count", "today_points"]
-    out = F.broadcast(cards).join(life, "type", "left").join(today, "type", "left")
-    return out.select("type", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in figures])
+    s = F.col("status")
+    today = F.to_date("created_at") == _as_of(ledger, as_of)
+    figures = (ledger.filter(F.col("type").isin(CARD_TYPES)).groupBy("type").agg(
+        F.count_distinct(F.when(s == SUCCESS, F.col("employee_id"))).alias("participants"),
+        _count().alias("op_count"),
+        sum_if(s == SUCCESS).alias("total_points"),
+        F.count_if(s == FAILED).alias("fail_count"),
+        F.count_if(s == REFUNDED).alias("refund_count"),
+        F.count_distinct(F.when(today, F.col("employee_id"))).alias("today_participants"),
+        F.count_if(today).alias("today_op_count"),
+        sum_if(today & (s == SUCCESS)).alias("today_points")))
+    names = ["participants", "op_count", "total_points", "fail_count", "refund_count",
+             "today_participants", "today_op_count", "today_points"]
+    out = F.broadcast(cards).join(figures, "type", "left")
+    return out.select("type", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
 
 
 TYPE_CARDS_SQL = """

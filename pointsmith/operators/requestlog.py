@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointsmith.operators.limits import bounded_broadcast
+from pointsmith.session import cut_lineage
+
 # Business-rejection classes, first match wins: (substring, class). The texts
 # are the service's messages for too few points, stock, the activity cap,
 # failed sign-in / not signed in, and an expired code.
@@ -78,7 +81,7 @@ def exact_percentiles(values: DataFrame, key: str, value: str,
     n = v.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     names = list(fractions)
     targets = n.select("k", "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.floor(F.col("n") * a / b).cast("bigint").alias("r"),
+        F.struct(F.lit(name).alias("name"), F.expr(f"(n * {a}) div {b}").cast("bigint").alias("r"),
                  F.lit(a / b).alias("p"))
         for name, (a, b) in fractions.items()])).alias("t")).select("k", "n", "t.*")
     widen = 3.0
@@ -97,8 +100,8 @@ def exact_percentiles(values: DataFrame, key: str, value: str,
                                + m).cast("int")).alias("hi"))
         if widen >= accuracy:
             bounds = bounds.withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
-        # Bounds are one row per (key, target): a table of keys x 3 rows.
-        b = F.broadcast(bounds)
+        # Bounds are one row per (key, target); broadcast only while that table is small.
+        b = bounded_broadcast(bounds)
         joined = v.join(b, "k")
         below = joined.filter(F.col("v") < F.col("lo")).groupBy("k", "name").agg(
             F.count(F.lit(1)).alias("below"))
@@ -108,7 +111,7 @@ def exact_percentiles(values: DataFrame, key: str, value: str,
         picked = (ranked.join(below, ["k", "name"], "left")
                   .filter(F.col("rn") + F.coalesce("below", F.lit(0)) == F.col("r"))
                   .select("k", "name", F.col("v").alias("value")))
-        got = targets.join(picked, ["k", "name"], "left")
+        got = cut_lineage(targets.join(picked, ["k", "name"], "left"), "percentiles")
         missing = got.filter(F.col("value").isNull()).limit(1).count()
         if missing == 0 or widen >= accuracy:
             break

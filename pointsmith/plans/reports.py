@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsmith.operators import balances, listing, progress, reports, requestlog
+from pointsmith.session import fresh_dir
 from pointsmith.sources.tables import read_table
 
 
@@ -32,8 +33,11 @@ def spendable_balances(spark: SparkSession, root: str) -> DataFrame:
     return balances.spendable_balances(staff, scores, ledger)
 
 
-def balance_audit(spark: SparkSession, root: str) -> DataFrame:
+def balance_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Members whose cached points disagree with their cached parts; pass and fail counts are written."""
+    out_dir = out_dir or fresh_dir(spark, "balance-audit")
     (staff,) = _t(spark, root, "staff")
+    balances.audit_counts(staff).write.parquet(f"{out_dir}/counts")
     return balances.audit_balances(staff)
 
 
