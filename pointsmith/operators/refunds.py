@@ -22,9 +22,10 @@ ENTRY_REFUND_REMARK = "已退回（操作人ID：{}）"
 def refund_outcomes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per request: not_found, wrong_type, not_successful or refunded (first failure wins)."""
     rows = ledger.select(F.col("id").alias("ledger_id"), F.col("type").alias("_type"),
-                         F.col("status").alias("_status"), F.col("product_id").alias("_product_id"))
+                         F.col("status").alias("_status"), F.col("product_id").alias("_product_id"),
+                         F.lit(True).alias("_hit"))
     j = requests.join(rows, "ledger_id", "left")
-    found = F.col("_type").isNotNull() | F.col("_status").isNotNull()
+    found = F.col("_hit").isNotNull()
     wrong = (F.col("endpoint") == ACTIVITY) & ~F.coalesce(F.col("_type") == ACTIVITY, F.lit(False))
     j = j.withColumn("_found", found).withColumn("_wrong", wrong)
     first = (j.filter(F.col("_found") & ~F.col("_wrong")).groupBy("ledger_id")
@@ -62,3 +63,14 @@ def returned_stock(products: DataFrame, outcomes: DataFrame) -> DataFrame:
     stock = F.col("stock") + F.when(live, F.coalesce("_back", F.lit(0))).otherwise(F.lit(0))
     return j.select(*[stock.cast("bigint").alias("stock") if c == "stock" else products[c]
                       for c in products.columns])
+
+
+REFUND_APPLY_SQL = """
+WITH r AS (SELECT q.seq, q.ledger_id, l.status, l.id IS NOT NULL AS found,
+             (q.endpoint = 'activity' AND coalesce(l.type, '') <> 'activity') AS wrong
+           FROM refund_requests q LEFT JOIN points_ledger l ON l.id = q.ledger_id),
+f AS (SELECT ledger_id, min(seq) AS first_seq FROM r WHERE found AND NOT wrong GROUP BY ledger_id)
+SELECT r.seq, r.ledger_id, CASE WHEN NOT r.found THEN 'not_found' WHEN r.wrong THEN 'wrong_type'
+  WHEN r.status = 'success' AND r.seq = f.first_seq THEN 'refunded' ELSE 'not_successful' END AS outcome
+FROM r LEFT JOIN f ON f.ledger_id = r.ledger_id
+"""
