@@ -41,13 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The cluster names this folder; every executor can read it. Jobs write
-    intermediate tables and snapshots beneath it. It is only set here when
-    the session has none (local runs and tests), using a fresh folder.
+    intermediate tables and snapshots beneath it. Only a local session with
+    no setting (tests, a laptop) gets a fresh temporary folder; a cluster
+    session without one is an error, since a machine-local folder would not
+    be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
         root = tempfile.mkdtemp(prefix="pointsmith-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
