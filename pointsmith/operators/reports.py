@@ -174,21 +174,31 @@ def _type_position(t: Column) -> Column:
     return out.cast("int")
 
 
+def _per_person_then_type(rows: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Aggregate by (type, employee_id) first, then by type: one scan, and distinct people for free.
+
+    The first aggregate has one row per person and type, so the second one
+    counts people with ``count_if`` instead of a distinct aggregate.
+    """
+    s = F.col("status")
+    flags = {"_ok": F.max((s == SUCCESS).cast("int"))}
+    flags.update({k: F.max(v.cast("int")) for k, v in (extra or {}).items()})
+    per = rows.groupBy("type", "employee_id").agg(
+        F.count(F.lit(1)).alias("_n"), sum_if(s == SUCCESS).alias("_pts"),
+        F.count_if(s == FAILED).alias("_failed"), F.count_if(s == REFUNDED).alias("_refunded"),
+        *[v.alias(k) for k, v in flags.items()])
+    return per
+
+
 def type_stats(ledger: DataFrame) -> DataFrame:
     """Per ledger type other than quiz: people reached (successful rows), rows, points, failures, refunds."""
-    s = F.col("status")
-    rows = ledger.filter(F.col("type") != QUIZ)
-    people = (rows.filter(s == SUCCESS).select("type", "employee_id").distinct()
-              .groupBy("type").agg(_count().alias("participants")))
-    figures = rows.groupBy("type").agg(
-        _count().alias("op_count"),
-        sum_if(s == SUCCESS).alias("total_points"),
-        F.count_if(s == FAILED).cast("bigint").alias("fail_count"),
-        F.count_if(s == REFUNDED).cast("bigint").alias("refund_count"))
-    return (figures.join(people, "type", "left")
-            .select("type", F.coalesce("participants", F.lit(0)).cast("bigint").alias("participants"),
-                    "op_count", "total_points", "fail_count", "refund_count",
-                    _type_position(F.col("type")).alias("position")))
+    per = _per_person_then_type(ledger.filter(F.col("type") != QUIZ))
+    return (per.groupBy("type")
+            .agg(F.count_if(F.col("_ok") == 1).cast("bigint").alias("participants"),
+                 F.sum("_n").cast("bigint").alias("op_count"), F.sum("_pts").cast("bigint").alias("total_points"),
+                 F.sum("_failed").cast("bigint").alias("fail_count"),
+                 F.sum("_refunded").cast("bigint").alias("refund_count"))
+            .withColumn("position", _type_position(F.col("type"))))
 
 
 TYPE_STATS_SQL = """
@@ -277,23 +287,25 @@ GROUP BY 1
 def type_cards(ledger: DataFrame, as_of: str | None = None) -> DataFrame:
     """Exactly three cards (initial, activity, redeem): lifetime and one-day figures, zero-filled.
 
-    All figures come from one aggregate over the three types' rows; the two
-    distinct counts share Spark's expand, and the report date is a scalar
-    subquery.
+    All figures come from one scan: an aggregate per (type, person), then
+    per type, so both people counts are plain conditional counts. The report
+    date is a scalar subquery.
     """
     spark = ledger.sparkSession
     cards = spark.createDataFrame([(t,) for t in CARD_TYPES], "type string")
     s = F.col("status")
     today = F.to_date("created_at") == _as_of(ledger, as_of)
-    figures = (ledger.filter(F.col("type").isin(CARD_TYPES)).groupBy("type").agg(
-        F.count_distinct(F.when(s == SUCCESS, F.col("employee_id"))).alias("participants"),
-        _count().alias("op_count"),
-        sum_if(s == SUCCESS).alias("total_points"),
-        F.count_if(s == FAILED).alias("fail_count"),
-        F.count_if(s == REFUNDED).alias("refund_count"),
-        F.count_distinct(F.when(today, F.col("employee_id"))).alias("today_participants"),
-        F.count_if(today).alias("today_op_count"),
-        sum_if(today & (s == SUCCESS)).alias("today_points")))
+    rows = ledger.filter(F.col("type").isin(CARD_TYPES))
+    per = rows.groupBy("type", "employee_id").agg(
+        F.count(F.lit(1)).alias("_n"), sum_if(s == SUCCESS).alias("_pts"),
+        F.count_if(s == FAILED).alias("_failed"), F.count_if(s == REFUNDED).alias("_refunded"),
+        F.max((s == SUCCESS).cast("int")).alias("_ok"), F.count_if(today).alias("_tn"),
+        sum_if(today & (s == SUCCESS)).alias("_tpts"))
+    figures = per.groupBy("type").agg(
+        F.count_if(F.col("_ok") == 1).alias("participants"), F.sum("_n").alias("op_count"),
+        F.sum("_pts").alias("total_points"), F.sum("_failed").alias("fail_count"),
+        F.sum("_refunded").alias("refund_count"), F.count_if(F.col("_tn") > 0).alias("today_participants"),
+        F.sum("_tn").alias("today_op_count"), F.sum("_tpts").alias("today_points"))
     names = ["participants", "op_count", "total_points", "fail_count", "refund_count",
              "today_participants", "today_op_count", "today_points"]
     out = F.broadcast(cards).join(figures, "type", "left")

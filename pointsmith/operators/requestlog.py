@@ -78,21 +78,26 @@ def exact_percentiles(values: DataFrame, key: str, value: str,
     """
     v = values.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).filter(
         F.col("v").isNotNull())
-    n = v.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     names = list(fractions)
+    m = len(names)
+
+    def summary(delta: float) -> DataFrame:
+        """Count and bracketing percentiles per key, in one aggregate."""
+        probes = ([F.lit(max(0.0, a / b - delta)) for a, b in fractions.values()]
+                  + [F.lit(min(1.0, a / b + delta)) for a, b in fractions.values()])
+        return v.groupBy("k").agg(F.count(F.lit(1)).alias("n"),
+                                  F.approx_percentile("v", F.array(*probes), accuracy).alias("q"))
+
+    widen = 3.0
+    first = cut_lineage(summary(widen / accuracy), "percentile-summary")
+    n = first.select("k", "n")
     targets = n.select("k", "n", F.explode(F.array(*[
         F.struct(F.lit(name).alias("name"), F.expr(f"(n * {a}) div {b}").cast("bigint").alias("r"),
                  F.lit(a / b).alias("p"))
         for name, (a, b) in fractions.items()])).alias("t")).select("k", "n", "t.*")
-    widen = 3.0
     while True:
-        delta = widen / accuracy
-        lo_hi = (v.groupBy("k").agg(F.approx_percentile(
-            "v", F.array(*[F.lit(max(0.0, a / b - delta)) for a, b in fractions.values()]
-                         + [F.lit(min(1.0, a / b + delta)) for a, b in fractions.values()]),
-            accuracy).alias("q")))
-        m = len(names)
-        bounds = targets.join(lo_hi, "k").select(
+        lo_hi = first if widen == 3.0 else summary(widen / accuracy)
+        bounds = targets.join(lo_hi.select("k", "q"), "k").select(
             "k", "n", "name", "r",
             F.element_at("q", F.array_position(F.array(*[F.lit(x) for x in names]), F.col("name")).cast("int"))
             .alias("lo"),
