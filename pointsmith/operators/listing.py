@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsmith.functions.text import like_contains, parse_signed_long
+from pointsmith.functions.text import like_contains
 from pointsmith.operators.common import FAILED, activity_cap, live_rows, members, positions, time_bucket
 
 # Width of the time buckets that spread ordered numbering over many tasks.

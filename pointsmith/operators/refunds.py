@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsmith.operators.common import ACTIVITY, REDEEM, REFUNDED, SUCCESS, live_rows
+from pointsmith.operators.common import ACTIVITY, REDEEM, REFUNDED, SUCCESS
 
 # Remarks written on refunded rows: an activity refund, and a refund of any entry.
 ACTIVITY_REFUND_REMARK = "活动积分已退回（操作人ID：{}）"

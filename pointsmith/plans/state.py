@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.operators import balances, grants, refunds
+from pointsmith.operators.common import members as live_members
 from pointsmith.session import fresh_dir
 from pointsmith.sources import sinks
 from pointsmith.sources.tables import read_table
@@ -60,17 +61,13 @@ def balance_reconcile(spark: SparkSession, root: str, out_dir: str | None = None
     diff, repaired = balances.reconcile_balances(staff, ledger)
     diff = sinks.write_table(diff, out_dir, "differences")
     sinks.write_table(repaired, out_dir, "staff")
-    members = balances.members(staff).count()
+    members = live_members(staff).count()
     fixed = diff.count()
     spark.createDataFrame([(fixed, members - fixed)], "fixed bigint, unchanged bigint").write.parquet(
         f"{out_dir}/counts")
     return diff
 
 
-def balance_audit_counts(spark: SparkSession, root: str) -> DataFrame:
-    return balances.audit_counts(read_table(spark, root, "staff"))
-
-
 def refund_apply(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "refund-apply")
     requests, ledger, products, staff = [read_table(spark, root, n) for n in (

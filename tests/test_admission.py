@@ -104,3 +104,56 @@ def test_leading_zeros_verify_as_plain_number(spark):
                                            F.lit("\n")))
     r = verify_codes(df, key=TEST_KEY).first()
     assert (r.user_id, r.outcome) == (7, "valid")
+
+
+def _random_redemption_case(rng):
+    """A small made-up campaign with contended stock: people, products and signed redemption scans."""
+    people = [(u, f"E{u:03d}", f"P{u}") for u in range(1, 6)]
+    products = [(p, rng.choice([-10, 0, 10, 20, 50]), rng.randint(0, 3)) for p in range(1, 4)]
+    balances = {u: rng.choice([-20, 0, 15, 40, 100]) for u, _, _ in people}
+    scans, seq = [], 0
+    for _ in range(rng.randint(5, 25)):
+        seq += rng.randint(1, 4)
+        u = rng.randint(1, 5)
+        scans.append((seq, u, rng.randint(1, 3)))
+    return people, products, balances, scans
+
+
+def _serial_redemptions(products, balances, scans):
+    stock = {p: s for p, _, s in products}
+    price = {p: c for p, c, _ in products}
+    bal = dict(balances)
+    out = {}
+    for seq, u, p in sorted(scans):
+        if stock[p] <= 0:
+            out[seq] = ("out_of_stock", None, None)
+        elif bal[u] < price[p]:
+            out[seq] = ("insufficient_points", price[p], bal[u])
+        else:
+            out[seq] = ("redeemed", price[p], bal[u])
+            bal[u] -= price[p]
+            stock[p] -= 1
+    return out
+
+
+@pytest.mark.parametrize("case", range(6))
+def test_redemption_fixed_point_equals_serial_on_random_cases(spark, case):
+    from pyspark.sql import functions as F
+    from pointsmith.operators.admission import redeem_products
+    from pointsmith.sources.tables import SCHEMAS
+    rng = random.Random(100 + case)
+    people, products, balances, scans = _random_redemption_case(rng)
+    t0 = datetime.datetime(2026, 3, 2, 9, 0, 0)
+    unix = int((t0 - datetime.datetime(1970, 1, 1)).total_seconds()) - 8 * 3600
+    staff = spark.createDataFrame([(u, t0, t0, None, e, n, False, 0, 0, 0, 0, 0, 0, "") for u, e, n in people],
+                                  SCHEMAS["staff"])
+    prods = spark.createDataFrame([(p, t0, t0, None, f"item{p}", "", "", c, s, True, p) for p, c, s in products],
+                                  SCHEMAS["reward_products"])
+    names = {u: (e, n) for u, e, n in people}
+    rows = [(seq, t0, "redeem", f"{u}|{names[u][0]}|{names[u][1]}|{unix}", p, 0) for seq, u, p in scans]
+    scan_df = spark.createDataFrame(rows, SCHEMAS["scan_requests"]).withColumn(
+        "qr_data", F.concat_ws("|", "qr_data", hmac_sha256_hex(F.col("qr_data"), TEST_KEY)))
+    start = spark.createDataFrame(list(balances.items()), "user_id bigint, slack bigint")
+    got = redeem_products(scan_df, staff, prods, None, None, TEST_KEY, start=start, small_rows=0)
+    got = {r.seq: (r.outcome, r.required, r.available) for r in got.collect()}
+    assert got == _serial_redemptions(products, balances, scans)
