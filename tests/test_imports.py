@@ -52,3 +52,17 @@ def test_stage_marks_equal_serial(spark, out_root, scale):
     got = {r.seq: (r.outcome, r.bonus_granted)
            for r in jobs.stage_mark_apply(spark, root, out_dir=f"{out_root}/marks-{scale}").collect()}
     assert got == serial.stage_marks_serial(root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_csv_decode_equals_python_decoding(spark, scale):
+    import duckdb
+    root = data_dir(scale)
+    want = {}
+    for path, content in duckdb.connect().execute(
+            f"SELECT path, content FROM '{root}/upload_files.parquet'").fetchall():
+        text, enc = serial.decode(bytes(content))
+        for i, rec in enumerate(serial.records(text), start=1):
+            want[(path, i)] = (tuple(rec), enc)
+    got = {(r.path, r.record_no): (tuple(r.fields), r.encoding) for r in jobs.csv_decode(spark, root).collect()}
+    assert got == want
