@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +97,22 @@ def time_bucket(ts: Column, width_seconds: int, descending: bool = False) -> Col
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     n = F.floor(F.timestamp_diff("SECOND", epoch, ts) / F.lit(width_seconds)).cast("bigint")
     return -n if descending else n
+
+
+def balanced_bucket_seconds(df: DataFrame, ts: str, partition: list[str] | tuple = ()) -> int:
+    """Time-bucket width that balances the two levels of :func:`positions`.
+
+    With ``n`` rows in the largest partition value spread over ``span``
+    seconds, a width of ``span / sqrt(n)`` gives that value about ``sqrt(n)``
+    buckets of about ``sqrt(n)`` rows each, so neither the per-bucket window
+    nor the offsets over buckets grows past ``sqrt(n)`` rows in one task.
+    Computed from two small aggregates.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    secs = F.timestamp_diff("SECOND", epoch, F.col(ts))
+    per = (df.groupBy(*partition).agg(F.count(F.lit(1)).alias("n")) if partition
+           else df.agg(F.count(F.lit(1)).alias("n")))
+    largest = per.agg(F.max("n")).first()[0] or 1
+    lo, hi = df.agg(F.min(secs), F.max(secs)).first()
+    span = (hi - lo + 1) if lo is not None else 1
+    return max(1, int(math.ceil(span / math.sqrt(largest))))

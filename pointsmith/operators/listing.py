@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsmith.functions.text import like_contains
-from pointsmith.operators.common import FAILED, activity_cap, live_rows, members, positions, time_bucket
+from pointsmith.operators.common import (
+    FAILED, activity_cap, balanced_bucket_seconds, live_rows, members, positions, time_bucket)
 
-# Width of the time buckets that spread ordered numbering over many tasks.
-ORDER_BUCKET_SECONDS = 3600
 # Stage opening times are written like "2026-03-02 9:00" (one- or two-digit hour).
 OPEN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
 OPEN_TIME_FORMAT = "yyyy-MM-dd H:mm"
@@ -33,8 +32,8 @@ AND (lower(employee_id) LIKE lower('%{t}%') OR lower(name) LIKE lower('%{t}%'))
 
 def _newest_first(df: DataFrame, partition: list[str] | tuple = ()) -> DataFrame:
     order = [F.desc("created_at"), F.desc("id")]
-    return positions(df, order, time_bucket(F.col("created_at"), ORDER_BUCKET_SECONDS, True),
-                     partition)
+    width = balanced_bucket_seconds(df, "created_at", partition)
+    return positions(df, order, time_bucket(F.col("created_at"), width, True), partition)
 
 
 def ledger_search(ledger: DataFrame, term: str = "", status: str = "", type_: str = "") -> DataFrame:

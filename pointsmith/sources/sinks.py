@@ -57,12 +57,15 @@ def append_ledger(ledger: DataFrame, rows: DataFrame, out_dir: str, name: str =
 def write_partitioned_ledger(ledger: DataFrame, path: str) -> None:
     """Write the ledger as a fact table partitioned by ``created_at`` date (campaign-local, no shift).
 
-    Rows are clustered by day before the write so each day's partition is
-    written by few tasks instead of one file per task per day.
+    Rows are range-partitioned on (day, user_id, id), so one day is spread
+    over as many tasks as its size needs (the unique id lets a range boundary
+    split even the shared booth account's day), while each task writes files
+    of one or two days only. Files are sorted by user_id so Parquet row-group
+    statistics let per-person reads skip most of a day.
     """
     (ledger.withColumn("day", F.to_date("created_at"))
-     .repartition("day")
-     .sortWithinPartitions("day", "user_id")
+     .repartitionByRange("day", "user_id", "id")
+     .sortWithinPartitions("day", "user_id", "id")
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
