@@ -41,15 +41,16 @@ def typed_table_load(spark: SparkSession, root: str, out_dir: str | None = None)
     out_dir = out_dir or fresh_dir(spark, "typed-load")
     parts = []
     for name in STATE_TABLES:
-        checked = sinks.write_table(validate_table(name, read_table(spark, root, name)), out_dir,
-                                    f"checked/{name}")
-        checked.filter(F.col("_reason").isNull()).drop("_reason").write.parquet(
-            os.path.join(out_dir, "valid", name))
-        checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.parquet(
-            os.path.join(out_dir, "quarantine", name))
-        parts.append(checked.agg(F.count(F.lit(1)).alias("rows_read"),
-                                 F.count_if(F.col("_reason").isNull()).alias("rows_valid"))
-                     .select(F.lit(name).alias("table_name"), "rows_read", "rows_valid"))
+        checked = validate_table(name, read_table(spark, root, name))
+        valid = sinks.write_table(checked.filter(F.col("_reason").isNull()).drop("_reason"), out_dir,
+                                  os.path.join("valid", name))
+        bad = sinks.write_table(checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
+                                out_dir, os.path.join("quarantine", name))
+        parts.append(valid.agg(F.count(F.lit(1)).alias("rows_valid"))
+                     .crossJoin(bad.agg(F.count(F.lit(1)).alias("rows_quarantined")))
+                     .select(F.lit(name).alias("table_name"),
+                             (F.col("rows_valid") + F.col("rows_quarantined")).alias("rows_read"),
+                             "rows_valid"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
