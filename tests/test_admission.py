@@ -34,7 +34,7 @@ def test_redemptions_equal_serial_replay(spark, out_root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_scan_verification_equals_reference_checks(spark, scale):
+def test_scan_verification_equals_plain_python_checks(spark, scale):
     import duckdb
     root = data_dir(scale)
     rows = duckdb.connect().execute(

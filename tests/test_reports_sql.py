@@ -1,4 +1,4 @@
-"""Every read-side report equals its reference SQL, run by DuckDB over the same tables."""
+"""Every read-side report equals its SQL statement, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
