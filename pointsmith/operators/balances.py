@@ -128,6 +128,13 @@ def refresh_balances(staff: DataFrame, ledger: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
+def refresh_users(staff: DataFrame, ledger: DataFrame, users: DataFrame) -> DataFrame:
+    """Staff snapshot where only ``users`` (user_id) get their counters recomputed from ``ledger``."""
+    refreshed = refresh_balances(staff.join(users, staff.id == users.user_id, "left_semi"), ledger)
+    untouched = staff.join(users, staff.id == users.user_id, "left_anti")
+    return refreshed.unionByName(untouched)
+
+
 def balance_refresh_view(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(F.col("id").alias("user_id"), "points", *_PARTS)
 

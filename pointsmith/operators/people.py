@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsmith.functions.text import unicode_trim
-from pointsmith.operators.common import live_rows
+from pointsmith.operators.common import live_rows, positions
 
 
 def match_identities(claims: DataFrame, staff: DataFrame) -> DataFrame:
@@ -88,7 +88,6 @@ def add_catalog_items(items: DataFrame, rows: DataFrame, at) -> tuple[DataFrame,
     new ids follow the current maximum in seq order. An explicit
     ``is_active = false`` is honoured; a missing one means active.
     """
-    from pointsmith.operators.common import positions
     name = F.coalesce(F.col("name"), F.lit(""))
     reason = (F.when(name == "", F.lit("name_required"))
               .when(F.coalesce(F.col("points"), F.lit(0)) == 0, F.lit("points_required")))
@@ -173,7 +172,6 @@ def merge_settings(settings: DataFrame, rows: DataFrame, overwrite: bool, at) ->
     With several rows for one key the last (by ``seq``) wins. New keys get
     ids after the current maximum.
     """
-    from pointsmith.operators.common import positions
     last = rows.groupBy("config_key").agg(F.max_by("value", "seq").alias("_value"),
                                          F.min("seq").alias("_seq"))
     j = settings.join(last, "config_key", "left")

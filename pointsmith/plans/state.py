@@ -17,20 +17,13 @@ from pointsmith.sources import sinks
 from pointsmith.sources.tables import read_table
 
 
-def _refresh_users(staff: DataFrame, ledger: DataFrame, users: DataFrame) -> DataFrame:
-    """Staff snapshot where only ``users`` (user_id) get counters recomputed from ``ledger``."""
-    refreshed = balances.refresh_balances(staff.join(users, staff.id == users.user_id, "left_semi"), ledger)
-    untouched = staff.join(users, staff.id == users.user_id, "left_anti")
-    return refreshed.unionByName(untouched)
-
-
 def completion_bonus_grant(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "completion-bonus")
     staff, scores, ledger = [read_table(spark, root, n) for n in ("staff", "quiz_scores", "points_ledger")]
     rows = grants.completion_bonus_rows(staff, scores, ledger)
     appended = sinks.append_ledger(ledger, rows, out_dir)
     granted = appended.select("user_id").distinct()
-    sinks.write_table(_refresh_users(staff, ledger.unionByName(appended), granted), out_dir, "staff")
+    sinks.write_table(balances.refresh_users(staff, ledger.unionByName(appended), granted), out_dir, "staff")
     return appended.select("user_id", "employee_id", "points")
 
 
@@ -42,7 +35,7 @@ def initial_points_grant(spark: SparkSession, root: str, points: int = 50, opera
     at = ledger.agg(F.max("created_at")).scalar()
     appended = sinks.append_ledger(ledger, grants.initial_points_rows(plan, points, at, operator_id), out_dir)
     granted = appended.select("user_id").distinct()
-    sinks.write_table(_refresh_users(staff, ledger.unionByName(appended), granted), out_dir, "staff")
+    sinks.write_table(balances.refresh_users(staff, ledger.unionByName(appended), granted), out_dir, "staff")
     sinks.write_table(plan.agg(F.count_if("granted").alias("granted"),
                                F.count_if(~F.col("granted")).alias("skipped")), out_dir, "counts")
     return plan.select(F.col("id").alias("user_id"), "employee_id", "granted")
@@ -77,5 +70,5 @@ def refund_apply(spark: SparkSession, root: str, out_dir: str | None = None) ->
     sinks.write_table(refunds.returned_stock(products, outcomes), out_dir, "reward_products")
     touched = ledger.join(outcomes.filter(F.col("outcome") == "refunded").select(F.col("ledger_id").alias("id")),
                           "id", "left_semi").select("user_id").distinct()
-    sinks.write_table(_refresh_users(staff, new_ledger, touched), out_dir, "staff")
+    sinks.write_table(balances.refresh_users(staff, new_ledger, touched), out_dir, "staff")
     return outcomes.select("seq", "ledger_id", "outcome")
