@@ -514,3 +514,34 @@ def dashboard(staff: DataFrame, scores: DataFrame, ledger: DataFrame, as_of: str
     for df in lists:
         out = out.crossJoin(df)
     return out
+
+
+def points_liability_trend(ledger: DataFrame) -> DataFrame:
+    """Per date: successful points issued (quiz, activity, initial) and redeemed, with running totals.
+
+    ``outstanding`` is the running total issued minus the running total
+    redeemed: the points the campaign still owes its people at the end of the
+    day. The daily totals are one aggregate; the running sums run over the
+    small per-day table.
+    """
+    t = F.col("type")
+    daily = (ledger.filter(F.col("status") == SUCCESS)
+             .groupBy(F.to_date("created_at").alias("day"))
+             .agg(sum_if(t.isin(QUIZ, ACTIVITY, INITIAL)).alias("issued"), sum_if(t == REDEEM).alias("redeemed")))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (daily.withColumn("issued_to_date", F.sum("issued").over(upto).cast("bigint"))
+            .withColumn("redeemed_to_date", F.sum("redeemed").over(upto).cast("bigint"))
+            .withColumn("outstanding", (F.col("issued_to_date") - F.col("redeemed_to_date")).cast("bigint")))
+
+
+POINTS_LIABILITY_TREND_SQL = """
+WITH d AS (SELECT CAST(created_at AS DATE) AS day,
+    CAST(coalesce(sum(points) FILTER (WHERE type IN ('quiz','activity','initial')), 0) AS BIGINT) issued,
+    CAST(coalesce(sum(points) FILTER (WHERE type = 'redeem'), 0) AS BIGINT) redeemed
+  FROM points_ledger WHERE status = 'success' GROUP BY 1)
+SELECT day, issued, redeemed,
+  CAST(sum(issued) OVER (ORDER BY day) AS BIGINT) issued_to_date,
+  CAST(sum(redeemed) OVER (ORDER BY day) AS BIGINT) redeemed_to_date,
+  CAST(sum(issued) OVER (ORDER BY day) - sum(redeemed) OVER (ORDER BY day) AS BIGINT) outstanding
+FROM d
+"""

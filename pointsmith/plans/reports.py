@@ -199,3 +199,7 @@ def top_errors(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
 
 def load_test_report(spark: SparkSession, root: str) -> DataFrame:
     return requestlog.load_test_report(*_t(spark, root, "request_log"))
+
+
+def points_liability_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.points_liability_trend(*_t(spark, root, "points_ledger"))

@@ -39,6 +39,7 @@ CASES = {
     "product_ranking": (jobs.product_ranking, reports.PRODUCT_RANKING_SQL),
     "silent_users": (jobs.silent_users, reports.SILENT_USERS_SQL),
     "admin_stats_report": (jobs.admin_stats_report, reports.ADMIN_STATS_SQL),
+    "points_liability_trend": (jobs.points_liability_trend, reports.POINTS_LIABILITY_TREND_SQL),
     "user_search": (jobs.user_search, listing.user_search_sql("明")),
     "ledger_search": (jobs.ledger_search, listing.ledger_search_sql("", "success", "redeem")),
     "user_history": (jobs.user_history, listing.USER_HISTORY_SQL),
