@@ -79,3 +79,24 @@ def test_settings_insert_only_and_overwrite(spark):
     assert kept == {"activity_points_limit": "200", "quiz_1_url": "x"}
     over = {r.config_key: r.value for r in people.merge_settings(current, rows, True, T1).collect()}
     assert over == {"activity_points_limit": "0", "quiz_1_url": "x"}
+
+
+def test_search_wildcards_and_literal_backslash(spark):
+    from pointsmith.operators.listing import user_search
+    s = staff(spark, [(1, "E001", "Ann\\Lee", "", None), (2, "E002", "anna", "", None), (3, "X9", "Bob", "", None)])
+    assert sorted(r.user_id for r in user_search(s, "n\\L").collect()) == [1]
+    assert sorted(r.user_id for r in user_search(s, "E00_").collect()) == [1, 2]
+    assert sorted(r.user_id for r in user_search(s, "ANN").collect()) == [1, 2]
+    assert sorted(r.user_id for r in user_search(s, "").collect()) == [1, 2, 3]
+
+
+def test_stage_open_needs_well_formed_time(spark):
+    from pointsmith.operators.listing import stage_open_status
+    settings = spark.createDataFrame([(1, T0, T0, "quiz_1_open_time", "2026-03-02 9:00"),
+                                      (2, T0, T0, "quiz_2_open_time", "2026/03/02 09:00"),
+                                      (3, T0, T0, "quiz_3_open_time", "")], SCHEMAS["app_settings"])
+    marks = spark.createDataFrame([(1, T0, "auto", 1, None, 1, True), (2, T1, "auto", 1, None, 1, True),
+                                   (3, T1, "auto", 1, None, 2, True), (4, T1, "auto", 1, None, 3, True),
+                                   (5, T1, "auto", 1, None, 7, True)], SCHEMAS["stage_marks"])
+    got = {r.seq: r.open for r in stage_open_status(marks, settings).collect()}
+    assert got == {1: False, 2: True, 3: False, 4: False, 5: False}
