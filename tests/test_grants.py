@@ -138,3 +138,20 @@ def test_campaign_replay_keeps_stock_and_balances_consistent(spark, out_root):
     assert balances_df.filter("available_points < 0").count() == 0
     stock = spark.read.parquet(f"{out}/window=0001/reward_products_final")
     assert stock.filter("stock < 0 AND deleted_at IS NULL").count() == 0
+
+
+def test_appended_rows_land_in_their_date_partition(spark, out_root):
+    import os
+    from pointsmith.sources import sinks
+    ledger = ledger_df(spark, [(5, 1, 10, "success", "activity")])
+    late = datetime.datetime(2026, 3, 1, 23, 59, 0)
+    rows = spark.createDataFrame([(late, 1, "E1", "Test", 0, "x", 3, "success", "quiz", "", 0, 7),
+                                  (T0, 1, "E1", "Test", 0, "x", 4, "success", "quiz", "", 0, 8)],
+                                 "created_at timestamp_ntz, user_id bigint, employee_id string, user_name string, "
+                                 "product_id bigint, product_name string, points bigint, status string, type string, "
+                                 "remark string, operator_id bigint, _order bigint")
+    out = f"{out_root}/appends"
+    appended = sinks.append_ledger(ledger, rows, out)
+    assert sorted((r.id, r.points) for r in appended.collect()) == [(6, 3), (7, 4)]
+    days = sorted(d for d in os.listdir(os.path.join(out, "ledger_appends")) if d.startswith("day="))
+    assert days == ["day=2026-03-01", "day=2026-03-02"]
