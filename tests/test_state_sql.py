@@ -103,3 +103,13 @@ def test_issued_codes_verify(spark):
     # Names containing a pipe shift the fields and cannot verify; every other code does.
     assert bad.join(staff.filter(F.col("name").contains("|")).select(F.col("id").alias("seq")),
                     "seq", "left_anti").count() == 0
+
+
+def test_roster_export_file_starts_with_bom_and_fixed_header(spark, out_root):
+    import glob
+    out = f"{out_root}/export-file"
+    maintenance.roster_export_csv(spark, data_dir("sf0.001"), out_dir=out)
+    files = glob.glob(f"{out}/csv/*.csv")
+    assert len(files) == 1
+    head = open(files[0], "rb").read().split(b"\n", 1)[0]
+    assert head == b"\xef\xbb\xbf" + ",".join(maintenance.ROSTER_EXPORT_HEADER).encode("utf-8")
