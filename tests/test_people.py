@@ -100,3 +100,12 @@ def test_stage_open_needs_well_formed_time(spark):
                                    (5, T1, "auto", 1, None, 7, True)], SCHEMAS["stage_marks"])
     got = {r.seq: r.open for r in stage_open_status(marks, settings).collect()}
     assert got == {1: False, 2: True, 3: False, 4: False, 5: False}
+
+
+def test_percentile_index_rule(spark):
+    from pointsmith.operators.requestlog import latency_summary
+    rows = [(T0, "scan", 200, float(v), None) for v in (4, 1, 3, 2)] + [(T1, "scan", 200, None, None),
+                                                                        (T1, "idle", 0, None, "timeout")]
+    log = spark.createDataFrame(rows, SCHEMAS["request_log"])
+    got = {r.endpoint: (r.requests, r.p50_ms, r.p90_ms, r.p99_ms, r.mean_ms) for r in latency_summary(log).collect()}
+    assert got == {"scan": (5, 3.0, 4.0, 4.0, 2.5), "idle": (1, None, None, None, None)}
