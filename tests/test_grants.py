@@ -155,3 +155,14 @@ def test_appended_rows_land_in_their_date_partition(spark, out_root):
     assert sorted((r.id, r.points) for r in appended.collect()) == [(6, 3), (7, 4)]
     days = sorted(d for d in os.listdir(os.path.join(out, "ledger_appends")) if d.startswith("day="))
     assert days == ["day=2026-03-01", "day=2026-03-02"]
+
+
+def test_refresh_twice_gives_the_same_table(spark):
+    from conftest import data_dir, rows_of
+    from pointsmith.sources.tables import read_table
+    root = data_dir("odd")
+    staff, ledger = read_table(spark, root, "staff"), read_table(spark, root, "points_ledger")
+    once = balances.refresh_balances(staff, ledger)
+    twice = balances.refresh_balances(once, ledger)
+    assert rows_of(once) == rows_of(twice)
+    assert once.columns == staff.columns
