@@ -166,3 +166,10 @@ def test_refresh_twice_gives_the_same_table(spark):
     twice = balances.refresh_balances(once, ledger)
     assert rows_of(once) == rows_of(twice)
     assert once.columns == staff.columns
+
+
+def test_initial_points_below_one_are_rejected(spark):
+    import pytest
+    staff = staff_df(spark, [(1, "E1", "A", 0, 0)])
+    with pytest.raises(ValueError):
+        grants.initial_points_plan(staff, ledger_df(spark, []), 0)
