@@ -109,3 +109,17 @@ def test_percentile_index_rule(spark):
     log = spark.createDataFrame(rows, SCHEMAS["request_log"])
     got = {r.endpoint: (r.requests, r.p50_ms, r.p90_ms, r.p99_ms, r.mean_ms) for r in latency_summary(log).collect()}
     assert got == {"scan": (5, 3.0, 4.0, 4.0, 2.5), "idle": (1, None, None, None, None)}
+
+
+def test_sign_in_matches_trimmed_case_folded_claims_and_updates_office(spark):
+    s = staff(spark, [(1, "E001", "Ann", "old", None), (2, "E002", "Bob", "keep", T0)])
+    # Made-up sign-in claims: padded id and name, a wrong name, a deleted person, an empty office.
+    claims = spark.createDataFrame([(1, T0, " e001 ", "ANN　", " Shenzhen "), (2, T0, "E001", "Anne", "X"),
+                                    (3, T0, "E002", "Bob", "Y"), (4, T1, "E001", "ann", ""),
+                                    (5, T1, "E001", "Ann", " Beijing")], SCHEMAS["identity_claims"])
+    m = people.match_identities(claims, s)
+    got = {r.seq: (r.user_id, r.matched, r.office_updated) for r in m.collect()}
+    assert got == {1: (1, True, True), 2: (None, False, False), 3: (None, False, False),
+                   4: (1, True, False), 5: (1, True, True)}
+    offices = {r.id: r.office for r in people.apply_offices(s, m).collect()}
+    assert offices == {1: "Beijing", 2: "keep"}
