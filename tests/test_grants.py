@@ -173,3 +173,13 @@ def test_initial_points_below_one_are_rejected(spark):
     staff = staff_df(spark, [(1, "E1", "A", 0, 0)])
     with pytest.raises(ValueError):
         grants.initial_points_plan(staff, ledger_df(spark, []), 0)
+
+
+def test_refund_remarks_name_the_operator(spark):
+    ledger = spark.createDataFrame([(1, T0, 1, "E1", "Test", 0, "walk", 10, "success", "activity", "", 0),
+                                    (2, T0, 1, "E1", "Test", 7, "cup", 10, "success", "redeem", "", 0)],
+                                   SCHEMAS["points_ledger"])
+    req = spark.createDataFrame([(1, T0, "activity", 1, 42), (2, T0, "entry", 2, 43)], SCHEMAS["refund_requests"])
+    out = refunds.apply_refunds(ledger, refunds.refund_outcomes(req, ledger))
+    got = {r.id: (r.status, r.remark) for r in out.collect()}
+    assert got == {1: ("refunded", "活动积分已退回（操作人ID：42）"), 2: ("refunded", "已退回（操作人ID：43）")}
