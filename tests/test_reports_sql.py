@@ -81,3 +81,15 @@ def test_reconcile_on_repaired_table_is_empty(spark, out_root):
     _, repaired = balances.reconcile_balances(staff, ledger)
     again, _ = balances.reconcile_balances(repaired, ledger)
     assert again.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_parameterised_listings_match_sql(spark, scale):
+    root = data_dir(scale)
+    con = duck(root)
+    assert rows_of(jobs.catalog_listing(spark, root, active_only=True)) == sql_rows(
+        con, listing.catalog_listing_sql(True))[1]
+    assert rows_of(jobs.ledger_page(spark, root, page=0, size=500)) == sql_rows(con, listing.ledger_page_sql(0, 500))[1]
+    assert rows_of(jobs.ledger_search(spark, root, term="e0%1", status="", type_="")) == sql_rows(
+        con, listing.ledger_search_sql("e0%1", "", ""))[1]
+    assert rows_of(jobs.user_search(spark, root, term="_0")) == sql_rows(con, listing.user_search_sql("_0"))[1]
