@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.llm import licenses, mixing, pii, quality, urls
+from pointsmith.llm import licenses, mixing, neardup, pii, quality, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +59,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def _of_kind(kind: int):
     return lambda s: s["kind"] == kind
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near duplicates of every document, on three-word shingles at a similarity of 0.85."""
+    found = neardup.groups(_table(spark, root, "documents"), n=3, percent=85)
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
