@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.llm import licenses, mixing, neardup, pii, quality, urls
+from pointsmith.llm import decontaminate, licenses, mixing, neardup, pii, quality, repeats, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,3 +65,14 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group of near duplicates of every document, on three-word shingles at a similarity of 0.85."""
     found = neardup.groups(_table(spark, root, "documents"), n=3, percent=85)
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that also stand elsewhere."""
+    left = repeats.remove_repeats(_table(spark, root, "documents"), span=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, with the place and similarity of each."""
+    return decontaminate.leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
