@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.llm import decontaminate, licenses, mixing, neardup, pii, quality, repeats, urls
+from pointsmith.llm import decontaminate, licenses, mixing, neardup, pii, quality, repeats, secrets, urls, warc
+from pointsmith.session import fresh_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +77,25 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, with the place and similarity of each."""
     return decontaminate.leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document, counted and listed, with strings that look random."""
+    found = secrets.find(_table(spark, root, "documents"))
+    of = {k: F.size(F.filter("spans", _of_kind(i))).cast("bigint").alias(f"n_{k}")
+          for i, k in enumerate(secrets.KINDS) if k != "random"}
+    base = F.filter("spans", lambda s: s["kind"] != secrets.KINDS.index("random"))
+    return found.select("doc_id", *of.values(), F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC files in the shared folder and read back: its payload's measures and record type."""
+    path = fresh_dir(spark, "archive")
+    warc.write_archives(_table(spark, root, "pages"), path)
+    found = warc.captures(warc.read_records(spark, path, payloads=False))
+    return found.select(
+        warc.field("metadata", "page-id").cast("bigint").alias("page_id"),
+        F.coalesce("response.payload_bytes", warc.field("metadata", "payload-length").cast("bigint")).alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
+        warc.field("metadata", "original-page-id").cast("bigint").alias("refers_to"))
