@@ -141,5 +141,7 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> Dat
 def keep_good(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns unchanged."""
     names = {c: f"_in_{i}" for i, c in enumerate(docs.columns)}
-    judged = judge(docs.select(*(F.col(f"`{c}`").alias(a) for c, a in names.items())), rules, names[text])
-    return judged.filter("kept").select(*(F.col(a).alias(c) for c, a in names.items()))
+    own = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in names.items()))
+    # The row number keeps the optimizer from copying the whole projection into the filter, once for each use of a count.
+    judged = judge(own, rules, names[text]).withColumn("_row", F.monotonically_increasing_id())
+    return judged.filter(F.col("kept") & (F.col("_row") >= 0)).select(*(F.col(a).alias(c) for c, a in names.items()))
