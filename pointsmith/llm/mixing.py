@@ -98,11 +98,11 @@ def plan(docs: DataFrame, weights: DataFrame | None = None, max_rate: float = MA
     # The rates are a written table: Spark broadcasts it while its size allows and splits hot sources otherwise.
     rates = source_rates(sizes, weights, max_rate)
     return (sizes.join(rates, F.col("source").eqNullSafe(F.col("_s")), "left")
-            .select("doc_id", "size", "source_size", "target", _copies(F.col("draw")).alias("copies")))
+            .select("doc_id", "size", "source_size", "target", _copies(F.col("draw"), F.col("whole"), F.col("bar")).alias("copies")))
 
 
-def _copies(drawn: Column) -> Column:
-    return F.coalesce(F.col("whole") + (drawn < F.col("bar")).cast("int"), F.lit(0)).cast("bigint")
+def _copies(drawn: Column, whole: Column, bar: Column) -> Column:
+    return F.coalesce(whole + (drawn < bar).cast("int"), F.lit(0)).cast("bigint")
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, max_rate: float = MAX_RATE, seed: int = SEED,
@@ -115,7 +115,9 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_rate: float = MAX
     drawn = docs.select(F.col(source).alias("source"), draw(F.col(doc_id), seed=seed).alias("draw"),
                         word_count(F.col(text)).alias("size"))
     rates = source_rates(drawn, weights, max_rate)
-    n = _copies(draw(docs[doc_id], seed=seed)).cast("int")
-    return (docs.join(rates, docs[source].eqNullSafe(rates["_s"]), "left")
+    names = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}
+    own = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in names.items()))
+    n = _copies(draw(F.col(names[doc_id]), seed=seed), F.col("whole"), F.col("bar")).cast("int")
+    return (own.join(rates, F.col(names[source]).eqNullSafe(F.col("_s")), "left")
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), n)))
-            .select(*(docs[c] for c in docs.columns)))
+            .select(*(F.col(a).alias(c) for c, a in names.items())))

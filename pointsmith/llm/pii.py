@@ -167,8 +167,9 @@ def redact(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE,
     Where spans overlap, the first one's label stands for all. Other columns stay as
     they are, and a text without spans is unchanged, null included.
     """
+    names = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}
     labels = F.array(*(F.lit(LABELS.get(k, "[TERM]")) for k in KINDS))
-    raw = F.col(text)
+    raw = F.col(names[text])
     parts = F.aggregate(
         F.col("spans"), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda acc, s: F.struct(
@@ -177,5 +178,6 @@ def redact(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE,
                 F.substring(raw, acc["at"] + 1, s["start"] - acc["at"]), F.get(labels, s["kind"])))).alias("parts")),
         lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(raw, acc["at"] + 1, F.length(raw))))
     clean = F.when(F.size("spans") > 0, parts).otherwise(raw)
-    return find(docs, text, disclosure, support).select(*(
-        clean.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))
+    own = docs.select(*(F.col(f"`{c}`").alias(a) for c, a in names.items()))
+    return find(own, names[text], disclosure, support).select(*(
+        (clean if c == text else F.col(a)).alias(c) for c, a in names.items()))
