@@ -45,20 +45,20 @@ def parse_unsigned_id(c: Column) -> Column:
     can name no row; they parse to null as well, and callers tell the two
     cases apart with :func:`is_unsigned_decimal`.
     """
-    ok = c.rlike("^[0-9]+$") & _fits(c, INT64_MAX)
+    ok = c.rlike(r"^[0-9]+\z") & _fits(c, INT64_MAX)
     return F.when(ok, c.try_cast("bigint"))
 
 
 def is_unsigned_decimal(c: Column) -> Column:
     """ASCII digits only, and within the unsigned 64-bit range."""
-    return F.coalesce(c.rlike("^[0-9]+$") & _fits(c, UINT64_MAX), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z") & _fits(c, UINT64_MAX), F.lit(False))
 
 
 def parse_signed_long(c: Column) -> Column:
     """Parse an optionally signed decimal that fits a signed 64-bit integer, else null."""
     digits = F.regexp_replace(c, "^[+-]", "")
     neg = c.startswith("-")
-    ok = c.rlike("^[+-]?[0-9]+$") & F.when(neg, _fits(digits, INT64_MIN_ABS)).otherwise(
+    ok = c.rlike(r"^[+-]?[0-9]+\z") & F.when(neg, _fits(digits, INT64_MIN_ABS)).otherwise(
         _fits(digits, INT64_MAX))
     return F.when(ok, c.try_cast("bigint"))
 

@@ -100,7 +100,9 @@ def ledger_page(ledger: DataFrame, page: int = 1, size: int = 20) -> DataFrame:
     skip = (page - 1) * size
     order = [F.desc("created_at"), F.desc("id")]
     cols = ["id", "created_at", "employee_id", "product_name", "points", "status", "type"]
-    top = ledger.select(*cols).orderBy(*order).offset(skip).limit(size)
+    # Spark takes 32-bit offsets; no ordered limit of that length could be served anyway, and the page is empty.
+    rows = ledger.select(*cols).orderBy(*order)
+    top = rows.offset(skip).limit(size) if skip + size < 1 << 31 else rows.limit(0)
     total = ledger.agg(F.count(F.lit(1))).scalar()
     pos = (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("bigint")
     return top.select(pos.alias("position"), *cols, total.cast("bigint").alias("total"))

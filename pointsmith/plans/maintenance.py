@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointsmith.operators import people, reports
 from pointsmith.operators.balances import point_balances
-from pointsmith.operators.common import members
+from pointsmith.operators.common import STAGES, members
 from pointsmith.operators.progress import stage_flags
 from pointsmith.operators.validation import validate_table
 from pointsmith.session import fresh_dir
@@ -23,16 +23,9 @@ ROSTER_EXPORT_HEADER = ["工号", "姓名", "办公地点", "初创(1)", "挑战
 # Export cells for a stage: passed, not passed (empty when there is no row).
 STAGE_PASSED, STAGE_FAILED = "通过", "未通过"
 
-# Settings seeded when absent, with their defaults: stage links and opening
-# times (empty), assistant link, background image, campaign title, and the
-# per-person activity points cap (0 = no cap).
-DEFAULT_SETTINGS = [
-    ("quiz_1_url", ""), ("quiz_2_url", ""), ("quiz_3_url", ""), ("quiz_4_url", ""), ("quiz_5_url", ""),
-    ("quiz_1_open_time", ""), ("quiz_2_open_time", ""), ("quiz_3_open_time", ""),
-    ("quiz_4_open_time", ""), ("quiz_5_open_time", ""),
-    ("ai_assistant_url", ""), ("background_image", "/api/static/bg_tech.png"),
-    ("activity_title", "答题闯关活动"), ("activity_points_limit", "0"),
-]
+# The settings that jobs read, seeded when absent: opening times (empty = not
+# set) and the per-person activity points cap (0 = no cap).
+DEFAULT_SETTINGS = [*((f"quiz_{stage}_open_time", "") for stage in STAGES), ("activity_points_limit", "0")]
 # The default operator account seeded when no account has this employee id.
 DEFAULT_ADMIN = {"employee_id": "admin", "name": "管理员"}
 

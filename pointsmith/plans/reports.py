@@ -37,7 +37,7 @@ def balance_audit(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Members whose cached points disagree with their cached parts; pass and fail counts are written."""
     out_dir = out_dir or fresh_dir(spark, "balance-audit")
     (staff,) = _t(spark, root, "staff")
-    balances.audit_counts(staff).write.parquet(f"{out_dir}/counts")
+    balances.audit_counts(staff).write.mode("overwrite").parquet(f"{out_dir}/counts")
     return balances.audit_balances(staff)
 
 

@@ -32,7 +32,7 @@ def initial_points_grant(spark: SparkSession, root: str, points: int = 50, opera
     out_dir = out_dir or fresh_dir(spark, "initial-points")
     staff, ledger = [read_table(spark, root, n) for n in ("staff", "points_ledger")]
     plan = sinks.write_table(grants.initial_points_plan(staff, ledger, points), out_dir, "plan")
-    at = ledger.agg(F.max("created_at")).scalar()
+    at = grants.newest_time(ledger)
     appended = sinks.append_ledger(ledger, grants.initial_points_rows(plan, points, at, operator_id), out_dir)
     granted = appended.select("user_id").distinct()
     sinks.write_table(balances.refresh_users(staff, ledger.unionByName(appended), granted), out_dir, "staff")
@@ -56,7 +56,7 @@ def balance_reconcile(spark: SparkSession, root: str, out_dir: str | None = None
     sinks.write_table(repaired, out_dir, "staff")
     members = live_members(staff).count()
     fixed = diff.count()
-    spark.createDataFrame([(fixed, members - fixed)], "fixed bigint, unchanged bigint").write.parquet(
+    spark.createDataFrame([(fixed, members - fixed)], "fixed bigint, unchanged bigint").write.mode("overwrite").parquet(
         f"{out_dir}/counts")
     return diff
 

@@ -41,16 +41,17 @@ def append_ledger(ledger: DataFrame, rows: DataFrame, out_dir: str, name: str =
                   ) -> DataFrame:
     """Append new ledger rows (with ``_order`` giving their order) under ``out_dir/name``.
 
-    Rows get fresh ids after the current maximum and are written in append
-    mode, partitioned by their ``created_at`` date, so daily reports prune to
-    the days they read. Returns the appended rows in the ledger schema.
+    Rows get fresh ids after the current maximum and are partitioned by their
+    ``created_at`` date, so daily reports prune to the days they read. The folder
+    holds one run's rows: a retried run replaces them instead of adding them again.
+    Returns the appended rows in the ledger schema.
     """
     numbered = number_new_rows(ledger, rows)
     cols = [f.name for f in SCHEMAS["points_ledger"].fields]
     out = numbered.select(*[F.col(c).cast(SCHEMAS["points_ledger"][c].dataType) for c in cols],
                           F.to_date("created_at").alias("day"))
     path = os.path.join(out_dir, name)
-    out.write.mode("append").partitionBy("day").parquet(path)
+    out.write.mode("overwrite").partitionBy("day").parquet(path)
     return ledger.sparkSession.read.schema(SCHEMAS["points_ledger"]).parquet(path).select(*cols)
 
 

@@ -31,25 +31,29 @@ def decode_bytes(data: bytes) -> tuple[str, str]:
 
 
 def split_records(text: str) -> list[list[str]]:
-    """CSV records: comma separated, double quotes with doubled quotes, LF or CRLF, blank lines skipped."""
+    """CSV records: comma separated, double quotes with doubled quotes, LF or CRLF, blank lines skipped.
+
+    A carriage return without a line feed is part of its field. Fields may be of any length.
+    """
     import csv
     import io
-    return [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
-                                  doublequote=True, skipinitialspace=False, strict=False) if r]
+    import re
+    csv.field_size_limit(2**31 - 1)
+    # The parser takes a lone carriage return for a line end, so a character that the text lacks stands in for it.
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+    marked = re.sub("\r(?!\n)", stand_in, text)
+    rows = csv.reader(io.StringIO(marked, newline=""), delimiter=",", quotechar='"', doublequote=True,
+                      skipinitialspace=False, strict=False)
+    return [[f.replace(stand_in, "\r") for f in r] for r in rows if r]
 
 
 def _decode_batches(batches):
     import pandas as pd
     for pdf in batches:
-        paths, nos, fields, encs = [], [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):
             text, enc = decode_bytes(bytes(content) if content is not None else b"")
-            for i, rec in enumerate(split_records(text), start=1):
-                paths.append(path)
-                nos.append(i)
-                fields.append(rec)
-                encs.append(enc)
-        yield pd.DataFrame({"path": paths, "record_no": nos, "fields": fields, "encoding": encs})
+            records = split_records(text)
+            yield pd.DataFrame({"path": path, "record_no": range(1, len(records) + 1), "fields": records, "encoding": enc})
 
 
 def decode_files(files: DataFrame) -> DataFrame:

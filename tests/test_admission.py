@@ -157,3 +157,11 @@ def test_redemption_fixed_point_equals_serial_on_random_cases(spark, case):
     got = redeem_products(scan_df, staff, prods, None, None, TEST_KEY, start=start, small_rows=0)
     got = {r.seq: (r.outcome, r.required, r.available) for r in got.collect()}
     assert got == _serial_redemptions(products, balances, scans)
+
+
+def test_numbers_with_a_line_break_are_refused(spark):
+    from pointsmith.functions.text import is_unsigned_decimal, parse_signed_long, parse_unsigned_id
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([("7\n",), ("7",), ("-7\n",)], "s string").select(
+        is_unsigned_decimal(F.col("s")), parse_unsigned_id(F.col("s")), parse_signed_long(F.col("s"))).collect()
+    assert [tuple(r) for r in rows] == [(False, None, None), (True, 7, 7), (False, None, None)]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime
 
+from conftest import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from pointsmith.operators import balances, grants, refunds, reports
@@ -183,3 +184,18 @@ def test_refund_remarks_name_the_operator(spark):
     out = refunds.apply_refunds(ledger, refunds.refund_outcomes(req, ledger))
     got = {r.id: (r.status, r.remark) for r in out.collect()}
     assert got == {1: ("refunded", "活动积分已退回（操作人ID：42）"), 2: ("refunded", "已退回（操作人ID：43）")}
+
+
+def test_retried_grants_leave_the_same_rows_and_an_empty_ledger_gets_dated_ones(spark, tmp_path):
+    from pointsmith.plans import state
+    from pointsmith.sources.tables import read_table
+    root = data_dir("sf0.001")
+    out = str(tmp_path / "run")
+    for job in (state.completion_bonus_grant, state.initial_points_grant):
+        once = rows_of(job(spark, root, out_dir=out))
+        counters = rows_of(spark.read.parquet(f"{out}/staff"))
+        assert rows_of(job(spark, root, out_dir=out)) == once
+        assert rows_of(spark.read.parquet(f"{out}/staff")) == counters
+    ledger = read_table(spark, root, "points_ledger").limit(0)
+    rows = grants.completion_bonus_rows(read_table(spark, root, "staff"), read_table(spark, root, "quiz_scores"), ledger)
+    assert rows.count() and rows.filter("created_at is null").count() == 0

@@ -66,3 +66,9 @@ def test_csv_decode_equals_python_decoding(spark, scale):
             want[(path, i)] = (tuple(rec), enc)
     got = {(r.path, r.record_no): (tuple(r.fields), r.encoding) for r in jobs.csv_decode(spark, root).collect()}
     assert got == want
+
+
+def test_records_end_at_line_feeds_only():
+    from pointsmith.sources.uploads import split_records
+    long = "x" * 200_000
+    assert split_records('a\rb,c\r\nd,"e\nf"\n\n"g\r\nh",' + long) == [["a\rb", "c"], ["d", "e\nf"], ["g\r\nh", long]]
