@@ -74,15 +74,15 @@ def _neighbours(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             b = b[(sig[b] == sig[b - lag]).mean(1) >= least]
             pairs.append(np.stack([ids[b - lag], ids[b]]))
         if pairs:
-            # A run of ties needs no more than one tie per document to hold together.
-            a, b = _forest(np.concatenate(pairs, 1))
+            # One tie per document holds a connected set together.
+            a, b = _stars(np.concatenate(pairs, 1))
             yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
 
 
-def _forest(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that are left when those within an already connected set are dropped."""
+def _stars(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of ``pairs`` but the smallest of each connected set, and that smallest one."""
     nodes, flat = np.unique(pairs, return_inverse=True)
-    parent, kept = list(range(len(nodes))), []
+    parent = list(range(len(nodes)))
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -92,11 +92,10 @@ def _forest(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     for a, b in flat.reshape(2, -1).T.tolist():
         a, b = root(a), root(b)
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-            kept.append((a, b))
-    k = np.array(kept, np.int64).reshape(-1, 2)
-    return nodes[k[:, 0]], nodes[k[:, 1]]
+        parent[max(a, b)] = min(a, b)
+    top = np.array([root(x) for x in range(len(nodes))], np.int64)
+    leaf = np.flatnonzero(top != np.arange(len(nodes)))
+    return nodes[leaf], nodes[top[leaf]]
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -135,7 +134,7 @@ def _verify(n: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
     def links() -> pa.RecordBatch:
         found = _linked(sets, percent) if len(sets) > 1 else np.zeros((2, 0), np.int64)
-        a, b = _forest(np.array(ids, np.int64)[found]) if found.size else (found[0], found[1])
+        a, b = _stars(np.array(ids, np.int64)[found]) if found.size else (found[0], found[1])
         return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     for batch in batches:
