@@ -11,8 +11,8 @@ from pointsmith.session import cut_lineage
 
 MAX_RATE = 3
 SEED = 20260302
-# Steps of the hashed draw that decides on a document's extra copy.
-DRAWS = 1 << 16
+# Steps of the hashed draw that decides on a document's extra copy, and how many of them are summed up at once.
+DRAWS, STRIDE = 1 << 16, 1 << 8
 
 
 def cycled_weights(sources: DataFrame, cycle: tuple[int, ...] = (5, 2, 1), source: str = "source") -> DataFrame:
@@ -66,15 +66,22 @@ def source_rates(drawn: DataFrame, weights: DataFrame | None, max_rate: float) -
     get the extra copy. The bar lies where the fraction of the rate puts it, moved
     to the draw at which the extra copies' size comes nearest to what the target
     asks: a few very long documents would otherwise throw a small source far off.
-    A source holds at most ``DRAWS`` sums, however many documents it has.
+    A source holds at most ``DRAWS`` sums, however many documents it has. They are run up
+    in two steps, over strides and within each, so that no task takes a whole large source.
     """
     sums = cut_lineage(drawn.groupBy("source", "draw").agg(F.sum("size").cast("bigint").alias("size")), "mix-draws")
     totals = sums.groupBy("source").agg(F.sum("size").cast("bigint").alias("source_size"))
     targets = cut_lineage(source_targets(totals, weights or cycled_weights(sums), max_rate)
                           .withColumnRenamed("source", "_s"), "mix-targets")
     extra = F.col("target") - F.floor("rate") * F.col("source_size")
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
-    bars = (sums.select("source", "draw", running.alias("below"))
+    stride = F.floor(F.col("draw") / STRIDE).alias("stride")
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("stride")) - F.col("size")
+    starts = sums.groupBy("source", stride).agg(F.sum("size").alias("size")).select(
+        F.col("source").alias("_source"), F.col("stride").alias("_stride"), before.alias("before"))
+    within = F.sum("size").over(Window.partitionBy("source", "stride").orderBy("draw"))
+    bars = (sums.select("source", "draw", "size", stride).withColumn("within", within)
+            .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("stride") == F.col("_stride")))
+            .select("source", "draw", (F.col("before") + F.col("within")).alias("below"))
             .join(targets, F.col("source").eqNullSafe(F.col("_s")))
             .groupBy("_s", "source_size", "target", "rate")
             .agg(F.min(F.struct(F.abs(F.col("below") - extra).alias("off"), (F.col("draw") + 1).alias("bar")))
