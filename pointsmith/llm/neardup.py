@@ -27,7 +27,8 @@ ship_by_value(__name__)
 VALUES = 64         # minima in a signature, two bytes each
 TREES = 12
 PREFIX = 2          # values that neighbours share at least
-REACH = 24          # how far along a sorted order a document looks at most, in each direction
+REACH = 24          # how far along a sorted order every document looks before connected sets are told apart
+PAIRS_AT_ONCE = 1 << 22
 MARGIN = 0.2        # neighbours tie when their estimated similarity is above the threshold less this margin
 GROUP_DOCS, GROUP_SHINGLES = 2048, 4_000_000  # most that one task compares at once; larger groups go in blocks
 
@@ -57,26 +58,70 @@ def _sign(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _neighbours(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties of alike signatures among the nearest rows of each tree's sorted order."""
-    ids, sig, tree = np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint16), np.zeros(0, np.int32)
+    """Ties of alike signatures within each tree's regions: successive rows that share ``PREFIX`` values."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # the rows of the region still open
+
+    def ties(ids: np.ndarray, sig: np.ndarray, region: np.ndarray) -> pa.RecordBatch:
+        # One tie per document holds a connected set together.
+        a, b = _stars(_alike_in_regions(ids, sig, region, least))
+        return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
     for batch in batches:
-        new = len(batch)
-        ids = np.concatenate([ids[-REACH:], batch.column("rep").to_numpy(zero_copy_only=False)])
-        tree = np.concatenate([tree[-REACH:], batch.column("tree").to_numpy(zero_copy_only=False)])
-        raw = np.frombuffer(b"".join(batch.column("order").to_pylist()), np.uint16).reshape(new, VALUES)
-        sig = np.concatenate([sig[-REACH:], raw])
-        old, pairs = len(ids) - new, []
-        for lag in range(1, REACH + 1):
-            b = np.arange(max(old, lag), len(ids))
-            b = b[(tree[b] == tree[b - lag]) & (sig[b, :PREFIX] == sig[b - lag, :PREFIX]).all(1)]
-            if not len(b):
-                break
-            b = b[(sig[b] == sig[b - lag]).mean(1) >= least]
-            pairs.append(np.stack([ids[b - lag], ids[b]]))
-        if pairs:
-            # One tie per document holds a connected set together.
-            a, b = _stars(np.concatenate(pairs, 1))
-            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+        if not len(batch):
+            continue
+        sig = np.frombuffer(b"".join(batch.column("order").to_pylist()), np.uint16).reshape(len(batch), VALUES)
+        region = np.column_stack([batch.column("tree").to_numpy(zero_copy_only=False), sig[:, :PREFIX]])
+        ids = batch.column("rep").to_numpy(zero_copy_only=False)
+        changes = np.flatnonzero((region[1:] != region[:-1]).any(1)) + 1
+        if held and (held[-1][2][-1] != region[0]).any():
+            changes = np.r_[0, changes]
+        if len(changes):
+            last = changes[-1]
+            held.append((ids[:last], sig[:last], region[:last]))
+            yield ties(*map(np.concatenate, zip(*held, strict=True)))
+            held = []
+            ids, sig, region = ids[last:], sig[last:], region[last:]
+        held.append((ids, sig, region))
+    if held:
+        yield ties(*map(np.concatenate, zip(*held, strict=True)))
+
+
+def _alike_in_regions(ids: np.ndarray, sig: np.ndarray, region: np.ndarray, least: float) -> np.ndarray:
+    """Pairs that connect every two rows of a region whose estimated similarity is at least ``least``.
+
+    Near rows are compared first. In a region that reaches further, the rows outside its
+    largest connected set are then compared with all others, so no tie is left out and a large
+    group of copies costs little more than its length.
+    """
+    pairs = [np.zeros((2, 0), np.int64)]
+    for lag in range(1, REACH + 1):
+        b = np.arange(lag, len(ids))
+        b = b[(region[b] == region[b - lag]).all(1)]
+        if not len(b):
+            break
+        b = b[(sig[b] == sig[b - lag]).mean(1) >= least]
+        pairs.append(np.stack([ids[b - lag], ids[b]]))
+    first = np.r_[0, np.flatnonzero((region[1:] != region[:-1]).any(1)) + 1, len(ids)]
+    large = np.flatnonzero(np.diff(first) > REACH + 1)
+    if len(large):
+        leaf, top = _stars(np.concatenate(pairs, 1))
+        for r in large.tolist():
+            own, rows = ids[first[r]:first[r + 1]], np.ascontiguousarray(sig[first[r]:first[r + 1]].T)
+            root = own.copy()
+            if len(leaf):
+                at = np.minimum(np.searchsorted(leaf, own), len(leaf) - 1)
+                root = np.where(leaf[at] == own, top[at], own)
+            _, which, count = np.unique(root, return_inverse=True, return_counts=True)
+            others = np.flatnonzero(which != count.argmax())
+            step = max(1, PAIRS_AT_ONCE // len(own))
+            for at in range(0, len(others), step):
+                some = others[at:at + step]
+                equal = np.zeros((len(some), len(own)), np.uint8)
+                for value in rows:
+                    equal += value[some, None] == value
+                i, j = np.nonzero((equal >= least * VALUES) & (which[some, None] != which))
+                pairs.append(np.stack([own[some[i]], own[j]]))
+    return np.concatenate(pairs, 1)
 
 
 def _stars(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
