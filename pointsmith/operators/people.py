@@ -115,13 +115,20 @@ def add_catalog_items(items: DataFrame, rows: DataFrame, at) -> tuple[DataFrame,
     return items.unionByName(numbered.select(*cols)), checked.filter(F.col("reason").isNotNull())
 
 
-def patch_catalog(items: DataFrame, changes: DataFrame) -> DataFrame:
+def patch_catalog(items: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply catalog patches (seq, id, name, description, points, is_active, stock, sort_order).
 
     Text fields change only if non-empty, points only if positive, the active
     flag only if given; ``stock`` (products) and ``sort_order`` are always
     overwritten by the last patch, so a patch that omits them sets 0.
+    Patches of unknown or deleted items change nothing; they are returned with
+    their ``reason``.
     """
+    state = items.select(F.col("id").alias("_iid"), F.col("deleted_at").isNull().alias("_live"))
+    known = changes.join(state, changes.id == state._iid, "left")
+    rejected = known.filter(~F.coalesce("_live", F.lit(False))).select(
+        "seq", "id", F.when(F.col("_iid").isNull(), "unknown_id").otherwise("deleted").alias("reason"))
+    changes = known.filter("_live").select(*(changes[c] for c in changes.columns))
     seq = F.col("seq")
     aggs = [F.max_by("name", F.when(F.coalesce(F.col("name"), F.lit("")) != "", seq)).alias("_name"),
             F.max_by("points", F.when(F.col("points") > 0, seq)).alias("_points"),
@@ -151,7 +158,7 @@ def patch_catalog(items: DataFrame, changes: DataFrame) -> DataFrame:
         if c in text:
             return F.coalesce("_" + c, c)
         return items[c]
-    return j.select(*[pick(c).cast(items.schema[c].dataType).alias(c) for c in items.columns])
+    return j.select(*[pick(c).cast(items.schema[c].dataType).alias(c) for c in items.columns]), rejected
 
 
 def delete_catalog_items(items: DataFrame, ids: DataFrame, at) -> tuple[DataFrame, DataFrame]:

@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsmith.operators.common import ACTIVITY, REDEEM, REFUNDED, SUCCESS
-
-# Remarks written on refunded rows: an activity refund, and a refund of any entry.
-ACTIVITY_REFUND_REMARK = "活动积分已退回（操作人ID：{}）"
-ENTRY_REFUND_REMARK = "已退回（操作人ID：{}）"
+from pointsmith.operators.remarks import ACTIVITY_REFUND_REMARK, ENTRY_REFUND_REMARK
 
 
 def refund_outcomes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -46,8 +43,8 @@ def apply_refunds(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     j = ledger.join(done, ledger.id == done._id, "left")
     hit = F.col("_id").isNotNull()
     remark = F.when(F.col("_ep") == ACTIVITY, F.format_string(
-        ACTIVITY_REFUND_REMARK.replace("{}", "%d"), F.col("_op"))).otherwise(
-        F.format_string(ENTRY_REFUND_REMARK.replace("{}", "%d"), F.col("_op")))
+        ACTIVITY_REFUND_REMARK, F.col("_op"))).otherwise(
+        F.format_string(ENTRY_REFUND_REMARK, F.col("_op")))
     return j.select(*[F.when(hit, F.lit(REFUNDED)).otherwise(F.col("status")).alias("status") if c == "status"
                       else F.when(hit, remark).otherwise(F.col("remark")).alias("remark") if c == "remark"
                       else F.col(c) for c in ledger.columns])

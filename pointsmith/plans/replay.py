@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pointsmith.operators import admission, imports, refunds
 from pointsmith.operators.balances import point_balances, refresh_balances
 from pointsmith.operators.common import ACTIVITY, REDEEM, SUCCESS
+from pointsmith.operators.remarks import AWARD_REMARK, REDEEM_REMARK
 from pointsmith.session import fresh_dir
 from pointsmith.sources import sinks
 from pointsmith.sources.tables import SCHEMAS, read_table
@@ -72,7 +73,7 @@ def campaign_replay(spark: SparkSession, root: str, batches: int = 2, out_dir: s
             F.col("scanned_at").alias("created_at"), "user_id", "employee_id", "user_name",
             F.lit(0).cast("bigint").alias("product_id"), F.col("item_name").alias("product_name"), "points",
             F.lit(SUCCESS).alias("status"), F.lit(ACTIVITY).alias("type"),
-            F.format_string("活动扫码增加积分（活动：%s）", F.col("item_name")).alias("remark"),
+            F.format_string(AWARD_REMARK, F.col("item_name")).alias("remark"),
             F.col("operator_id").cast("bigint"), F.col("seq").alias("_order"))
         ledger = sinks.write_table(ledger.unionByName(_appended(rows, ledger)), step, "ledger_after_awards")
         # Redemptions by stock and spendable points.
@@ -87,7 +88,7 @@ def campaign_replay(spark: SparkSession, root: str, batches: int = 2, out_dir: s
         rows = redeemed.filter(F.col("outcome") == "redeemed").select(
             F.col("scanned_at").alias("created_at"), "user_id", "employee_id", "user_name", "product_id",
             F.col("item_name").alias("product_name"), F.col("price").alias("points"),
-            F.lit(SUCCESS).alias("status"), F.lit(REDEEM).alias("type"), F.lit("兑换成功").alias("remark"),
+            F.lit(SUCCESS).alias("status"), F.lit(REDEEM).alias("type"), F.lit(REDEEM_REMARK).alias("remark"),
             F.col("operator_id").cast("bigint"), F.col("seq").alias("_order"))
         ledger = sinks.write_table(ledger.unionByName(_appended(rows, ledger)), step, "ledger_after_redemptions")
         # Refunds flip rows and return stock.

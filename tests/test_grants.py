@@ -183,7 +183,7 @@ def test_refund_remarks_name_the_operator(spark):
     req = spark.createDataFrame([(1, T0, "activity", 1, 42), (2, T0, "entry", 2, 43)], SCHEMAS["refund_requests"])
     out = refunds.apply_refunds(ledger, refunds.refund_outcomes(req, ledger))
     got = {r.id: (r.status, r.remark) for r in out.collect()}
-    assert got == {1: ("refunded", "活动积分已退回（操作人ID：42）"), 2: ("refunded", "已退回（操作人ID：43）")}
+    assert got == {1: ("refunded", "activity points taken back by operator 42"), 2: ("refunded", "entry reversed by operator 43")}
 
 
 def test_retried_grants_leave_the_same_rows_and_an_empty_ledger_gets_dated_ones(spark, tmp_path):

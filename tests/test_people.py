@@ -56,12 +56,15 @@ def test_create_requires_name_and_points_and_honours_false(spark):
 
 
 def test_patch_overwrites_stock_and_order_always(spark):
-    changes = spark.createDataFrame([(1, 1, "", "", 0, None, None, None), (2, 2, "ink", "", 25, True, 3, 9)],
+    changes = spark.createDataFrame([(1, 1, "", "", 0, None, None, None), (2, 2, "ink", "", 25, True, 3, 9),
+                                     (3, 7, "cap", "", 5, None, 1, 1), (4, 3, "hat", "", 5, None, 1, 1)],
                                     "seq bigint, id bigint, name string, description string, points bigint, "
                                     "is_active boolean, stock bigint, sort_order bigint")
-    got = {r.id: (r.name, r.points, r.is_active, r.stock, r.sort_order)
-           for r in people.patch_catalog(catalog(spark), changes).collect()}
-    assert got == {1: ("cup", 10, True, 0, 0), 2: ("ink", 25, True, 3, 9)}
+    gone = spark.createDataFrame([(3, T0, T0, T1, "bag", "d", "img", 30, 4, True, 3)], SCHEMAS["reward_products"])
+    items, rejected = people.patch_catalog(catalog(spark).unionByName(gone), changes)
+    got = {r.id: (r.name, r.points, r.is_active, r.stock, r.sort_order) for r in items.collect()}
+    assert got == {1: ("cup", 10, True, 0, 0), 2: ("ink", 25, True, 3, 9), 3: ("bag", 30, True, 4, 3)}
+    assert {r.seq: r.reason for r in rejected.collect()} == {3: "unknown_id", 4: "deleted"}
 
 
 def test_delete_rejects_unknown_ids(spark):
