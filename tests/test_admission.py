@@ -55,8 +55,8 @@ def _serial_fold(rows, slack):
     return out
 
 
-@pytest.mark.parametrize("small_rows", [0, 10 ** 9])
-def test_slack_fold_matches_serial_model(spark, small_rows):
+@pytest.mark.parametrize("width", [3, 40, 1 << 16])
+def test_slack_fold_matches_serial_model(spark, width):
     rng = random.Random(7)
     rows, seq = [], 0
     for k in range(12):
@@ -66,7 +66,7 @@ def test_slack_fold_matches_serial_model(spark, small_rows):
     slack = {k: rng.choice([-5, 0, 10, 45, 100, 400]) for k in range(12)}
     req = spark.createDataFrame(rows, "user_id bigint, seq bigint, cost bigint")
     sl = spark.createDataFrame(list(slack.items()), "user_id bigint, slack bigint")
-    got = {r.seq: (r.admitted, r.slack_before) for r in slack_fold(req, sl, small_rows=small_rows).collect()}
+    got = {r.seq: (r.admitted, r.slack_before) for r in slack_fold(req, sl, width=width).collect()}
     assert got == _serial_fold(rows, slack)
 
 
@@ -75,7 +75,7 @@ def test_cap_rule_rejects_whole_award(spark):
     req = spark.createDataFrame([(1, 1, 30), (1, 2, 30), (1, 3, 10), (1, 4, 10)],
                                 "user_id bigint, seq bigint, cost bigint")
     sl = spark.createDataFrame([(1, 50)], "user_id bigint, slack bigint")
-    got = {r.seq: r.admitted for r in slack_fold(req, sl, small_rows=0).collect()}
+    got = {r.seq: r.admitted for r in slack_fold(req, sl, width=2).collect()}
     assert got == {1: True, 2: False, 3: True, 4: True}
 
 
@@ -154,7 +154,7 @@ def test_redemption_fixed_point_equals_serial_on_random_cases(spark, case):
     scan_df = spark.createDataFrame(rows, SCHEMAS["scan_requests"]).withColumn(
         "qr_data", F.concat_ws("|", "qr_data", hmac_sha256_hex(F.col("qr_data"), TEST_KEY)))
     start = spark.createDataFrame(list(balances.items()), "user_id bigint, slack bigint")
-    got = redeem_products(scan_df, staff, prods, None, None, TEST_KEY, start=start, small_rows=0)
+    got = redeem_products(scan_df, staff, prods, None, None, TEST_KEY, start=start)
     got = {r.seq: (r.outcome, r.required, r.available) for r in got.collect()}
     assert got == _serial_redemptions(products, balances, scans)
 
