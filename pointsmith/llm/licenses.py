@@ -54,25 +54,47 @@ STATEMENTS = ["licensed under {}", "this work is licensed under {}", "this proje
               "released under {}", "distributed under {}", "SPDX-License-Identifier: {}"]
 
 # Spellings that mean the same in a licence: the left one is replaced by the right one.
-SPELLINGS = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
-             ("non-commercial", "noncommercial"), ("copyright owner", "copyright holder"),
-             ("organisation", "organization"), ("merchantibility", "merchantability"), ("http://", "https://"),
-             ("&", " and ")]
+SPELLINGS = [("licence", "license"), ("organisation", "organization"), ("merchantibility", "merchantability"),
+             ("http://", "https://"), ("&", " and ")]
+# The same for several words, which a line break may part.
+PHRASES = [("sub license", "sublicense"), ("non infringement", "noninfringement"), ("non commercial", "noncommercial"),
+           ("copyright owner", "copyright holder")]
+
+# Headings above a licence, in canonical form.
+TITLES = ["mit license(?: mit)?", "isc license(?: isc)?",
+          "(?:[23] clause |new |modified |revised |simplified )*bsd (?:[23] clause )?(?:new |revised |simplified )?license",
+          "apache license(?: version 2 0)?(?: january 2004)?(?: https www apache org licenses)?",
+          "gnu (?:lesser |affero )?general public license(?: version [23])?(?: (?:[0-9]+ )?[a-z]+ [0-9]{4})?",
+          "mozilla public license version 2 0", "creative commons legal code", "cc0 1 0 universal",
+          "(?:creative commons )?attribution(?: sharealike| noncommercial)? 4 0 international(?: public license)?"]
+# First words after a copyright notice that shares its line with the licence.
+OPENINGS = "permission is hereby granted|permission to use|redistribution and use|everyone is permitted|licensed under"
+NOTICE = (r"^(?:©|copyright (?:©|c) |(?:copyright|c) (?:[0-9]{4}|yyyy|year)|all rights reserved$)"
+          rf"(?!.*(?:{OPENINGS}))")
+HEAD = rf"^(?:(?:{'|'.join(TITLES)})(?: |$))*(?:(?:copyright|©) .{{1,300}}? (?={OPENINGS}))?"
+
+
+def clean_lines(text: Column) -> Column:
+    """The text's lines in lower case; lines that only state a copyright, or hold no letter or digit, are gone.
+
+    Every run of characters other than letters, digits and line feeds is one space.
+    """
+    t = F.lower(F.coalesce(text, F.lit("")))
+    for old, new in SPELLINGS:
+        t = F.replace(t, F.lit(old), F.lit(new))
+    lines = F.split(F.regexp_replace(t, r"[^\p{L}\p{N}\n©]+", " "), "\n")
+    return F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: (x != "") & ~x.rlike(NOTICE))
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text's lines in canonical form; lines that only state a copyright, or hold no letter or digit, are gone.
+def canonical(words: Column) -> Column:
+    """Cleaned lines, joined by spaces, in the form that is compared: it does not depend on where lines wrapped.
 
-    Lower case, one spelling for equivalent ones, "the" left out, and every run
-    of characters other than letters, digits and line feeds as one space.
+    "The" is left out, phrases have one spelling, and titles and a copyright notice at the start are gone.
     """
-    t = F.lower(F.coalesce(text, F.lit("")))
-    for old, new in SPELLINGS:
+    t = F.trim(F.replace(F.concat(F.lit(" "), words, F.lit(" ")), F.lit(" the "), F.lit(" ")))
+    for old, new in PHRASES:
         t = F.replace(t, F.lit(old), F.lit(new))
-    lines = F.split(F.regexp_replace(F.replace(t, F.lit(" the "), F.lit(" ")), r"[^\p{L}\p{N}\n©]+", " "), "\n")
-    kept = F.filter(F.transform(lines, lambda x: F.trim(x)),
-                    lambda x: (x != "") & ~x.rlike("^(©|(copyright|c) (© |c )?([0-9]{4}|©)|all rights reserved$)"))
-    return kept
+    return F.regexp_replace(t, HEAD, "")
 
 
 def digest(canonical: Column) -> Column:
@@ -93,13 +115,13 @@ def scan(docs: DataFrame, known: DataFrame, text: str = "text", doc_id: str = "d
     and unlicensed texts give no row; repeated rows give one. Only digests take part in
     the join; the known ones are broadcast while there are few enough.
     """
-    wanted = (known.select("license", F.array_join(canonical_lines(F.col("text")), " ").alias("_c"))
+    wanted = (known.select("license", canonical(F.array_join(clean_lines(F.col("text")), " ")).alias("_c"))
               .filter("_c <> ''").select("license", digest(F.col("_c")).alias("digest")).distinct())
-    lines = docs.select(F.col(doc_id).alias("doc_id"), canonical_lines(F.col(text)).alias("_l"))
+    lines = docs.select(F.col(doc_id).alias("doc_id"), clean_lines(F.col(text)).alias("_l"))
     parts = F.concat(
         F.array(F.struct(F.lit("text").alias("part"), F.array_join("_l", " ").alias("c"))),
         F.when(F.size("_l") > 1, F.transform(F.array_distinct("_l"), lambda x: F.struct(
             F.lit("line").alias("part"), x.alias("c")))).otherwise(F.array().cast("array<struct<part:string,c:string>>")))
-    return (lines.select("doc_id", F.inline(parts)).filter("c <> ''")
+    return (lines.select("doc_id", F.inline(parts)).select("doc_id", "part", canonical(F.col("c")).alias("c")).filter("c <> ''")
             .select("doc_id", "part", digest(F.col("c")).alias("digest"))
             .join(bounded_broadcast(wanted), "digest").select("doc_id", "license", "part", "digest").distinct())
