@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.operators.limits import bounded_broadcast
 
-# Full texts of short licences. Copyright lines are left out, as the canonical form drops them.
+# Short texts; those of FILES are in the folder licence_texts. Copyright lines are left out, as the canonical form drops them.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -33,6 +36,11 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.""",
 }
 
+FILES = {"BSD-2-Clause": "BSD-2-Clause", "BSD-3-Clause": "BSD-3-Clause", "BSD-3-Clause-Regents": "BSD-3-Clause",
+         "Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2.0", "GPL-3.0": "GPL-3.0", "LGPL-3.0": "LGPL-3.0",
+         "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "CC-BY-SA-4.0": "CC-BY-SA-4.0"}
+END = "END OF TERMS AND CONDITIONS"
+
 # Names by which one-line statements refer to a licence.
 NAMES = {
     "MIT": ["MIT License", "MIT"],
@@ -89,11 +97,12 @@ def clean_lines(text: Column) -> Column:
 def canonical(words: Column) -> Column:
     """Cleaned lines, joined by spaces, in the form that is compared: it does not depend on where lines wrapped.
 
-    "The" is left out, phrases have one spelling, and titles and a copyright notice at the start are gone.
+    "The" is left out, phrases and holders' names have one spelling, and titles and a copyright notice at the start are gone.
     """
     t = F.trim(F.replace(F.concat(F.lit(" "), words, F.lit(" ")), F.lit(" the "), F.lit(" ")))
     for old, new in PHRASES:
         t = F.replace(t, F.lit(old), F.lit(new))
+    t = F.regexp_replace(t, "neither name (?:of )?.{1,200}? nor names of", "neither name of copyright holder nor names of")
     return F.regexp_replace(t, HEAD, "")
 
 
@@ -101,9 +110,19 @@ def digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
+def _versions(text: str) -> set[str]:
+    """The text as it is, without what stands around its terms, and each also without the numbers of its lists."""
+    terms = text.partition(END)[0]
+    whole = {text, terms, terms + END if END in text else text, max(re.split(r"\n=+\n", text), key=len)}
+    return whole | {re.sub(r"(?m)^\s*\(?[0-9]+[.)]\s", "", t) for t in whole}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of the full texts and one-line statements above."""
-    rows = [*TEXTS.items(), *((k, s.format(n)) for k, names in NAMES.items() for n in names for s in STATEMENTS)]
+    folder = resources.files("pointsmith.llm") / "licence_texts"
+    full = [(k, t) for f, k in FILES.items() for t in _versions((folder / f"{f}.txt").read_text("utf-8"))]
+    rows = [*TEXTS.items(), *full,
+            *((k, s.format(n)) for k, names in NAMES.items() for n in names for s in STATEMENTS)]
     return spark.createDataFrame(rows, "license string, text string")
 
 
@@ -115,7 +134,10 @@ def scan(docs: DataFrame, known: DataFrame, text: str = "text", doc_id: str = "d
     and unlicensed texts give no row; repeated rows give one. Only digests take part in
     the join; the known ones are broadcast while there are few enough.
     """
-    wanted = (known.select("license", canonical(F.array_join(clean_lines(F.col("text")), " ")).alias("_c"))
+    # A notice may share its line with other words when paragraphs, or the whole text, stand on one line.
+    wraps = F.array("text", F.regexp_replace("text", r"(?<!\n)\n(?!\s*\n)", " "), F.replace("text", F.lit("\n"), F.lit(" ")))
+    wanted = (known.select("license", F.explode(wraps).alias("text"))
+              .select("license", canonical(F.array_join(clean_lines(F.col("text")), " ")).alias("_c"))
               .filter("_c <> ''").select("license", digest(F.col("_c")).alias("digest")).distinct())
     lines = docs.select(F.col(doc_id).alias("doc_id"), clean_lines(F.col(text)).alias("_l"))
     parts = F.concat(
