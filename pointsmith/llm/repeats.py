@@ -24,7 +24,7 @@ from pointsmith.session import cut_lineage, ship_by_value
 ship_by_value(__name__)
 
 PREFIX = 8  # words in the sequence that splits the suffixes
-RUN = np.dtype([("prefix", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("n", "<i4"), ("sent", "<i4")])
+RUN = np.dtype([("doc", "<i8"), ("at", "<i4"), ("n", "<i4"), ("sends", "?")])
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -36,11 +36,11 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x if have == width else np.minimum(x[:len(x) - (width - have)], x[width - have:])
 
 
-def _runs(cutter: Tokenizer, words, docs: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of successive suffixes with equal prefixes, and the fingerprints of all their nodes."""
+def _runs(cutter: Tokenizer, words, docs: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of successive suffixes with equal prefixes, these prefixes, and the fingerprints of all their nodes."""
     length = np.diff(words.first)
     if not (length >= span).any():
-        return np.zeros(0, RUN), np.zeros(0, np.uint64)
+        return np.zeros(0, RUN), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     least = _sliding_min(cutter.windows(words.h, PREFIX), span - PREFIX + 1)
     nodes = cutter.windows(words.h, span)
     doc = np.repeat(np.arange(len(length)), length)[:len(nodes)]
@@ -49,21 +49,21 @@ def _runs(cutter: Tokenizer, words, docs: np.ndarray, span: int) -> tuple[np.nda
     least, nodes, doc, at = least[whole], nodes[whole], doc[whole], at[whole]
     first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])])
     runs = np.zeros(len(first), RUN)
-    runs["prefix"], runs["doc"], runs["at"] = least[first], docs[doc[first]], at[first]
-    runs["n"] = runs["sent"] = np.diff(np.r_[first, len(nodes)])
-    return runs, nodes
+    runs["doc"], runs["at"], runs["n"], runs["sends"] = docs[doc[first]], at[first], np.diff(np.r_[first, len(nodes)]), True
+    return runs, least[first], nodes
 
 
-def _drop_copies(runs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _drop_copies(runs: np.ndarray, prefix: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of runs that are equal here, one sends its nodes; the others, and it once more, are known to be repeats."""
     first = np.cumsum(runs["n"]) - runs["n"]
-    key = mix(np.add.reduceat(mix(nodes), first) ^ runs["prefix"])
+    key = mix(np.add.reduceat(mix(nodes), first) ^ prefix)
     _, one, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-    known = runs[count[which] > 1]
-    known["sent"] = 0
+    copied = count[which] > 1
+    known = runs[copied]
+    known["sends"] = False
     sends = np.zeros(len(runs), bool)
     sends[one] = True
-    return np.concatenate([runs[sends], known]), nodes[np.repeat(sends, runs["n"])]
+    return np.concatenate([runs[sends], known]), np.r_[prefix[sends], prefix[copied]], nodes[np.repeat(sends, runs["n"])]
 
 
 def _suffixes(span: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,19 +72,17 @@ def _suffixes(span: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         docs = batch.column("key").to_numpy(zero_copy_only=False)
         found = [_runs(cutter, w, docs[a:b], span) for a, b, w in cutter.chunks(batch.column("text"))]
-        runs, nodes = np.concatenate([r for r, _ in found]), np.concatenate([n for _, n in found])
-        if not len(runs):
+        if not any(len(r) for r, _, _ in found):
             continue
-        runs, nodes = _drop_copies(runs, nodes)
-        part = (runs["prefix"] % np.uint64(parts)).astype(np.int64)
-        owner = np.repeat(part, runs["sent"])
+        runs, prefix, nodes = _drop_copies(*map(np.concatenate, zip(*found, strict=True)))
+        part = (prefix % np.uint64(parts)).astype(np.int64)
+        owner = np.repeat(part, runs["n"] * runs["sends"])
         by_run, by_node = np.argsort(part, kind="stable"), np.argsort(owner, kind="stable")
-        low, high = nodes[by_node].astype("<u4"), (nodes[by_node] >> np.uint64(32)).astype(np.uint8)
         present = np.unique(part)
         r, n = np.searchsorted(part[by_run], np.r_[present, parts]), np.searchsorted(owner[by_node], np.r_[present, parts])
-        runs = runs[by_run]
+        runs, nodes = runs[by_run], nodes[by_node].astype("<u8")
         packed = [struct.pack("<qq", r[i + 1] - r[i], n[i + 1] - n[i]) + runs[r[i]:r[i + 1]].tobytes()
-                  + low[n[i]:n[i + 1]].tobytes() + high[n[i]:n[i + 1]].tobytes() for i in range(len(present))]
+                  + nodes[n[i]:n[i + 1]].tobytes() for i in range(len(present))]
         for i in range(0, len(present), 64):
             yield pa.record_batch({"part": pa.array(present[i:i + 64], pa.int32()),
                                    "packed": pa.array(packed[i:i + 64], pa.binary())})
@@ -92,10 +90,7 @@ def _suffixes(span: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     n_runs, n_nodes = struct.unpack_from("<qq", packed)
-    at = 16 + n_runs * RUN.itemsize
-    low = np.frombuffer(packed, "<u4", n_nodes, at).astype(np.uint64)
-    high = np.frombuffer(packed, np.uint8, n_nodes, at + 4 * n_nodes).astype(np.uint64)
-    return np.frombuffer(packed, RUN, n_runs, 16), low | (high << np.uint64(32))
+    return np.frombuffer(packed, RUN, n_runs, 16), np.frombuffer(packed, "<u8", n_nodes, 16 + n_runs * RUN.itemsize)
 
 
 def _repeats(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +98,13 @@ def _repeats(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     part, held = None, []
 
     def ranges() -> pa.RecordBatch:
-        runs, nodes = np.concatenate([r for r, _ in held]), np.concatenate([n for _, n in held])
-        sent, known = runs[runs["sent"] > 0], runs[runs["sent"] == 0]
-        # The part's prefixes have 64 bits and the nodes below them 40 more.
-        node = mix(nodes * np.uint64(0x9E3779B97F4A7C15) ^ np.repeat(sent["prefix"], sent["sent"]))
+        runs, node = np.concatenate([r for r, _ in held]), np.concatenate([n for _, n in held])
+        sent, known = runs[runs["sends"]], runs[~runs["sends"]]
         order = np.argsort(node)
         same = node[order[1:]] == node[order[:-1]]
         repeated = np.zeros(len(node) + 2, bool)  # with a gap at either end
         repeated[order[1:][same] + 1] = repeated[order[:-1][same] + 1] = True
-        first = np.cumsum(sent["sent"]) - sent["sent"]
+        first = np.cumsum(sent["n"]) - sent["n"]
         opens = np.zeros(len(node) + 2, bool)
         opens[first + 1] = True
         begin = np.flatnonzero(repeated[1:-1] & (~repeated[:-2] | opens[1:-1]))
