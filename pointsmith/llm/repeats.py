@@ -3,7 +3,8 @@
 Every run of ``span`` words is a suffix of the corpus seen down to depth ``span``. Suffixes are
 split by a short word sequence that each of them holds near its start: the one with the smallest
 hash. Equal suffixes hold the same one, so each part can be searched alone, and
-successive suffixes mostly share theirs, so they travel as one run. Within a part, a
+successive suffixes mostly share theirs, so they travel as one run. Where too many suffixes
+share a sequence, they are split by one twice as long, and so on up to the whole ``span``. Within a part, a
 suffix's node at depth ``span`` is known by a fingerprint. A node with two or more
 suffixes below it is a repeat, and successive repeats make up the maximal ones.
 """
@@ -23,7 +24,9 @@ from pointsmith.session import cut_lineage, ship_by_value
 
 ship_by_value(__name__)
 
-PREFIX = 8  # words in the sequence that splits the suffixes
+PREFIX = 8  # words in the shortest sequence that splits the suffixes
+CROWD = 1 << 17  # suffixes that may always share one
+BUCKETS = 16  # counts per part
 RUN = np.dtype([("doc", "<i8"), ("at", "<i4"), ("n", "<i4"), ("sends", "?")])
 
 
@@ -36,12 +39,31 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x if have == width else np.minimum(x[:len(x) - (width - have)], x[width - have:])
 
 
-def _runs(cutter: Tokenizer, words, docs: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lengths(span: int) -> list[int]:
+    """Words in the sequences that split the suffixes, from the shortest to the whole span."""
+    out = [PREFIX]
+    while 2 * out[-1] < span:
+        out.append(2 * out[-1])
+    return out + [span] * (span > PREFIX)
+
+
+def _prefixes(cutter: Tokenizer, h: np.ndarray, span: int, crowded: list[np.ndarray]) -> np.ndarray:
+    """The sequence that splits each suffix: the shortest whose bucket is not ``crowded`` at its length."""
+    lengths = _lengths(span)[:len(crowded) + 1]
+    least = [_sliding_min(cutter.windows(h, n), span - n + 1) for n in lengths]
+    prefix = least.pop()
+    for short, full in zip(reversed(least), reversed(crowded), strict=True):
+        prefix = np.where(full[short % np.uint64(len(full))], prefix, short)
+    return prefix
+
+
+def _runs(cutter: Tokenizer, words, docs: np.ndarray, span: int, crowded: list[np.ndarray]) -> tuple[
+        np.ndarray, np.ndarray, np.ndarray]:
     """Runs of successive suffixes with equal prefixes, these prefixes, and the fingerprints of all their nodes."""
     length = np.diff(words.first)
     if not (length >= span).any():
         return np.zeros(0, RUN), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    least = _sliding_min(cutter.windows(words.h, PREFIX), span - PREFIX + 1)
+    least = _prefixes(cutter, words.h, span, crowded)
     nodes = cutter.windows(words.h, span)
     doc = np.repeat(np.arange(len(length)), length)[:len(nodes)]
     at = np.arange(len(nodes)) - words.first[doc]
@@ -66,15 +88,54 @@ def _drop_copies(runs: np.ndarray, prefix: np.ndarray, nodes: np.ndarray) -> tup
     return np.concatenate([runs[sends], known]), np.r_[prefix[sends], prefix[copied]], nodes[np.repeat(sends, runs["n"])]
 
 
-def _suffixes(span: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The suffixes of each batch, packed by the part that their prefix falls into."""
+def _found(span: int, crowded: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs, prefixes and nodes of each batch that has any, without copies."""
     cutter = Tokenizer()
     for batch in batches:
         docs = batch.column("key").to_numpy(zero_copy_only=False)
-        found = [_runs(cutter, w, docs[a:b], span) for a, b, w in cutter.chunks(batch.column("text"))]
-        if not any(len(r) for r, _, _ in found):
-            continue
-        runs, prefix, nodes = _drop_copies(*map(np.concatenate, zip(*found, strict=True)))
+        found = [_runs(cutter, w, docs[a:b], span, crowded) for a, b, w in cutter.chunks(batch.column("text"))]
+        if any(len(r) for r, _, _ in found):
+            yield _drop_copies(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _counts(span: int, parts: int, crowded: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many nodes would be sent, in all (bucket -1) and by bucket of their prefixes.
+
+    Buckets with less than half a part's share of these batches are left out. So what is
+    missing from a bucket over all tasks is at most half of a part's share.
+    """
+    buckets = BUCKETS * parts
+    total = np.zeros(buckets, np.int64)
+    for runs, prefix, _ in _found(span, crowded, batches):
+        total += np.bincount((prefix % np.uint64(buckets)).astype(np.int64), runs["n"] * runs["sends"], buckets).astype(np.int64)
+    some = np.flatnonzero(2 * parts * total > total.sum())
+    yield pa.record_batch({"bucket": pa.array(np.r_[-1, some], pa.int32()),
+                           "n": pa.array(np.r_[total.sum(), total[some]], pa.int64())})
+
+
+def _crowded(own: DataFrame, span: int, parts: int) -> list[np.ndarray]:
+    """For each length but the last needed one, the buckets whose suffixes are too many for one task."""
+    crowded = []
+    for _ in _lengths(span)[:-1]:
+        held = crowded.copy()
+        rows = dict(map(tuple, own.mapInArrow(lambda b, held=held: _counts(span, parts, held, b), "bucket int, n long")
+                        .groupBy("bucket").agg(F.sum("n")).collect()))
+        most = max(CROWD, rows.pop(-1, 0) // parts)
+        full = np.zeros(BUCKETS * parts, bool)
+        full[[bucket for bucket, n in rows.items() if 2 * n >= most]] = True
+        if not full.any():
+            break
+        crowded.append(full)
+    return crowded
+
+
+def _suffixes(span: int, parts: int, crowded: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffixes of each batch, packed by the part that their prefix falls into.
+
+    Runs that send no nodes need no comparison, so they go by document.
+    """
+    for runs, prefix, nodes in _found(span, crowded, batches):
+        prefix = np.where(runs["sends"], prefix, mix(runs["doc"].astype(np.uint64)))
         part = (prefix % np.uint64(parts)).astype(np.int64)
         owner = np.repeat(part, runs["n"] * runs["sends"])
         by_run, by_node = np.argsort(part, kind="stable"), np.argsort(owner, kind="stable")
@@ -155,14 +216,17 @@ def remove_repeats(docs: DataFrame, span: int = 50, text: str = "text", doc_id:
     the texts as they came. A null text has no words; repeated rows are each other's copies.
 
     ``spark.sql.shuffle.partitions`` sets the number of parts; each must fit in one task.
-    Equal runs are merged before they are sent, so passages in very many documents do not pile up.
+    Equal runs are merged before they are sent, and suffixes around a frequent line are split further, so neither
+    passages nor lines in very many documents pile up. For that, suffixes are counted first.
     """
     if span < PREFIX:
         raise ValueError(f"span must be at least {PREFIX}")
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                       F.xxhash64(F.col(doc_id), F.col(text)).alias("key"))
-    ranges = (own.select("key", "text").mapInArrow(lambda b: _suffixes(span, parts, b), "part int, packed binary")
+    crowded = _crowded(own.select("key", "text"), span, parts)
+    ranges = (own.select("key", "text")
+              .mapInArrow(lambda b: _suffixes(span, parts, crowded, b), "part int, packed binary")
               .repartition(parts, "part").sortWithinPartitions("part")
               .mapInArrow(lambda b: _repeats(span, b), "key bigint, start int, stop int"))
     covered = cut_lineage(ranges.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges")),
