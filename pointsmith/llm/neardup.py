@@ -2,9 +2,9 @@
 
 A signature holds minima of the document's hashed shingles. Every tree of the forest
 sorts all signatures, each starting with other values, so that documents with a
-long common prefix lie side by side. Dense regions are thereby told apart by deeper
-prefixes, and sparse ones by short ones. Neighbours that look alike tie documents
-into loose groups. Within a group, every link is then decided on the full shingle
+common prefix lie side by side. A region shares a prefix of fixed length; in crowded
+ones, all documents are compared, not only near ones. Neighbours that look alike tie
+documents into loose groups. Within a group, every link is then decided on the full shingle
 sets, so the estimates only say where to look.
 """
 
