@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from pointsmith.functions.tokens import hmac_sha256_hex
 from pointsmith.operators.folds import slack_fold
 from pointsmith.plans import admission as jobs

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime
 
-from conftest import data_dir, rows_of
+from helpers import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from pointsmith.operators import balances, grants, refunds, reports
@@ -129,7 +129,6 @@ def test_page_arguments_are_corrected():
 
 
 def test_campaign_replay_keeps_stock_and_balances_consistent(spark, out_root):
-    from conftest import data_dir
     from pointsmith.plans.replay import campaign_replay
     root = data_dir("odd")
     out = f"{out_root}/replay-odd"
@@ -159,7 +158,6 @@ def test_appended_rows_land_in_their_date_partition(spark, out_root):
 
 
 def test_refresh_twice_gives_the_same_table(spark):
-    from conftest import data_dir, rows_of
     from pointsmith.sources.tables import read_table
     root = data_dir("odd")
     staff, ledger = read_table(spark, root, "staff"), read_table(spark, root, "points_ledger")

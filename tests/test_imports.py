@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from pointsmith.plans import imports as jobs
 from pointsmith.sources.uploads import decode_files
 import serial_model as serial

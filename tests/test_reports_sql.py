@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck, rows_of, sql_rows
+from helpers import data_dir, duck, rows_of, sql_rows
 from pointsmith.operators import balances, listing, progress, reports, requestlog
 from pointsmith.plans import reports as jobs
 from pointsmith.plans import state

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck, rows_of, sql_rows
+from helpers import data_dir, duck, rows_of, sql_rows
 from pointsmith.operators import admission, grants, refunds
 from pointsmith.operators.validation import TYPED_TABLE_LOAD_SQL
 from pointsmith.plans import admission as admission_jobs
