@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.llm import decontaminate, licenses, mixing, neardup, pii, quality, repeats, secrets, urls, warc
+from pointsmith.llm import (audit, decontaminate, grading, licenses, mixing, neardup, phrases, pii, quality, repeats, secrets,
+                            urls, warc)
 from pointsmith.session import fresh_dir
 
 
@@ -99,3 +100,19 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("response.payload_bytes", warc.field("metadata", "payload-length").cast("bigint")).alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
         warc.field("metadata", "original-page-id").cast("bigint").alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language, of those that occur a hundred times or more."""
+    return phrases.collocations(_table(spark, root, "documents"), least=100, top=2000)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by a model that learns from the labelled ones."""
+    docs = _table(spark, root, "documents")
+    return grading.grade(docs, grading.train(docs, _table(spark, root, "labels")))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes in each language, at every place in every order."""
+    return audit.interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
