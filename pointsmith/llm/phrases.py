@@ -27,9 +27,8 @@ ship_by_value(__name__)
 
 LONGEST = 5
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-CHUNK_BYTES = 1 << 21
-# A bitmap has 2**(SLOT_BITS + 6) bits, 16 MB. It passes through Spark's driver, and its size does not depend on the data.
-SLOT_BITS = 21
+# A bitmap has 2**(SLOT_BITS + 6) bits, 8 MB. It passes through Spark's driver, and its size does not depend on the data.
+SLOT_BITS = 20
 # Phrases in one trie. More of them take further tries, and each reads the frequent words of the corpus again.
 TRIE_PHRASES = 1 << 18
 UNKNOWN = "und"
@@ -69,7 +68,7 @@ def _keyed(cutter: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[
         names = found.dictionary.to_pylist()
         salt = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in names], np.uint64)
         lang = found.indices.to_numpy(zero_copy_only=False)
-        for a, b, words in cutter.chunks(batch.column("text"), CHUNK_BYTES):
+        for a, b, words in cutter.chunks(batch.column("text")):
             of = np.repeat(lang[a:b], np.diff(words.first))
             key = mix(words.h + salt[of]) if len(of) else words.h
             yield words, np.maximum(key, np.uint64(1)), of, names
@@ -222,9 +221,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
         sums = runs.mapInArrow(lambda b, k=size, s=shorter: _sums(k, s, b), "key bigint, n bigint")
         levels.append(send(_bitmap(sums.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))))
     found = runs.mapInArrow(lambda b: _spelled_out(levels, b), ", ".join(f"w{i} bigint" for i in range(LONGEST))).distinct()
-    counts = _counted(runs, cut_lineage(found, "phrases")).filter(F.col("n") >= least)
+    candidates = cut_lineage(found, "phrases")
     for sent in [known, *levels]:
         sent.destroy()
+    counts = _counted(runs, candidates).filter(F.col("n") >= least)
     return (counts.unionByName(words.select(F.array("key").alias("keys"), "n")), words,
             every.groupBy("lang").agg(F.sum("n").alias("total")))
 
