@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointsmith.llm.trie import Trie, build
@@ -31,6 +32,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SLOT_BITS = 20
 # Phrases in one trie. More of them take further tries, and each reads the frequent words of the corpus again.
 TRIE_PHRASES = 1 << 18
+# What Spark hands to a Python worker at once. Lists of words and their copies on either side take several times as much.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20)
 UNKNOWN = "und"
 
 
@@ -202,6 +205,16 @@ def _counted(runs: DataFrame, candidates: DataFrame) -> DataFrame:
     return counts if counts is not None else spark.createDataFrame([], "keys array<bigint>, n bigint")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Phrases of one to five words that occur at least ``least`` times: ``keys`` and ``n``.
 
@@ -253,7 +266,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorbed: i
     A null text has no words, and a null language is ``und``. Repeated rows count as often as they come.
     Without any frequent phrase the result is empty.
     """
-    phrases, words, totals = frequent_phrases(docs.select("lang", "text"), least)
+    with _small_batches(docs.sparkSession):
+        phrases, words, totals = frequent_phrases(docs.select("lang", "text"), least)
     phrases = cut_lineage(phrases, "frequent-phrases")
     k, size = F.col("k"), F.size("keys")
     cuts = phrases.filter(size > 1).select("keys", "n", F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
