@@ -52,6 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("employee_id", S), ("quiz_index", I), ("passed", B)),
     "identity_claims": _struct(("seq", L), ("claimed_at", TS), ("employee_id", S),
                                ("name", S), ("office", S)),
+    "change_requests": _struct(("seq", L), ("requested_at", TS), ("operator_id", L), ("target", S), ("action", S),
+                               ("user_id", L), ("item_id", L), ("name", S), ("office", S), ("description", S),
+                               ("image", S), ("points", L), ("stock", L), ("is_active", B), ("sort_order", L)),
     "upload_files": _struct(("path", S), ("uploaded_at", TS), ("kind", S), ("stage", I),
                             ("content", BIN)),
     "request_log": _struct(("ts", TS), ("endpoint", S), ("status", I), ("latency_ms", T.DoubleType()),

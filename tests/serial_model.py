@@ -200,3 +200,40 @@ def pass_list_serial(d):
                 granted += 1
         out[path] = (ok, bad, granted)
     return out
+
+
+def changes_serial(requests, people, products, activities):
+    """Outcome and values afterwards of every request, and the final rows. Rows are dictionaries; tables are keyed by id."""
+    tables = {"user": people, "product": products, "activity": activities}
+    top = {t: max(rows, default=0) for t, rows in tables.items()}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        rows, user, a = tables[r["target"]], r["target"] == "user", r["action"]
+        key = r["user_id"] if user else r["item_id"]
+        row = rows.get(key)
+        if a == "create" and (user or not r["name"] or not r["points"]) or a == "update" and user and r["office"] == "":
+            out[r["seq"]] = ("invalid", *[None] * 7)
+            continue
+        if a == "create":
+            top[r["target"]] = key = top[r["target"]] + 1
+            row = rows[key] = {"id": key, "name": r["name"], "points": r["points"], "stock": r["stock"] or 0, "deleted_at": None,
+                               "is_active": r["is_active"] is not False, "sort_order": r["sort_order"] or 0,
+                               "description": r["description"] or "", "image": r["image"] or ""}
+        elif row is None or row["deleted_at"] is not None:
+            out[r["seq"]] = ("not_found", *[None] * 7)
+            continue
+        elif a == "delete":
+            row["deleted_at"] = r["requested_at"]
+        elif user:
+            row["name"] = row["name"] if r["name"] is None else r["name"]
+            row["office"] = row["office"] if r["office"] is None else utrim(r["office"])
+        else:
+            row["stock"], row["sort_order"] = r["stock"] or 0, r["sort_order"] or 0
+            row["points"] = r["points"] if (r["points"] or 0) > 0 else row["points"]
+            row["is_active"] = row["is_active"] if r["is_active"] is None else r["is_active"]
+            for c in ("name", "description", "image"):
+                row[c] = r[c] or row.get(c)
+        shown = (row["name"], row["office"], None, None, None, None) if user else (
+            row["name"], None, row["points"], row["stock"] if r["target"] == "product" else None, row["is_active"], row["sort_order"])
+        out[r["seq"]] = (a + "d" if a != "delete" else "deleted", key, *shown)
+    return out
