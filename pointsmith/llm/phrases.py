@@ -187,6 +187,8 @@ def _counted(runs: DataFrame, candidates: DataFrame) -> DataFrame:
     """``keys`` and exact ``n`` of every candidate, trie by trie."""
     spark = runs.sparkSession
     words = [f"w{i}" for i in range(LONGEST)]
+    # Every task sends its count of each phrase, so there are no more tasks than can run at once.
+    shards = runs.coalesce(spark.sparkContext.defaultParallelism)
     shelves = candidates.count() // TRIE_PHRASES + 1
     shelved = candidates.withColumn("shelf", F.pmod(F.xxhash64(*words), F.lit(shelves)).cast("int"))
     tries = cut_lineage(shelved.groupBy("shelf").applyInArrow(
@@ -197,7 +199,7 @@ def _counted(runs: DataFrame, candidates: DataFrame) -> DataFrame:
             tree = spark.sparkContext.broadcast((
                 np.frombuffer(row.base, np.int32), np.frombuffer(row.parent, np.int32),
                 np.frombuffer(row.accepts, bool), np.frombuffer(row.symbols, np.uint64)))
-            own = (runs.mapInArrow(lambda b, t=tree: _visits(t, b), "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
+            own = (shards.mapInArrow(lambda b, t=tree: _visits(t, b), "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
                    .mapInArrow(lambda b, t=tree: _phrases(t, b), "keys array<bigint>, n bigint"))
             own = cut_lineage(own, "phrase-counts")
             counts = own if counts is None else counts.unionByName(own)
