@@ -53,7 +53,8 @@ def _decode_batches(batches):
         for path, content in zip(pdf["path"], pdf["content"]):
             text, enc = decode_bytes(bytes(content) if content is not None else b"")
             records = split_records(text)
-            yield pd.DataFrame({"path": path, "record_no": range(1, len(records) + 1), "fields": records, "encoding": enc})
+            if records:
+                yield pd.DataFrame({"path": path, "record_no": range(1, len(records) + 1), "fields": records, "encoding": enc})
 
 
 def decode_files(files: DataFrame) -> DataFrame:

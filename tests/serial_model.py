@@ -237,3 +237,48 @@ def changes_serial(requests, people, products, activities):
             row["name"], None, row["points"], row["stock"] if r["target"] == "product" else None, row["is_active"], row["sort_order"])
         out[r["seq"]] = (a + "d" if a != "delete" else "deleted", key, *shown)
     return out
+
+
+def inbox_serial(files, staff, scores, ledger):
+    """Counts per file, live people and bonuses after all files in turn.
+
+    ``staff`` has (id, employee_id, is live), ``scores`` live (id, user_id, stage, score) rows and
+    ``ledger`` the holders of a bonus. New people have ids beyond the others.
+    """
+    live, gone, top = {}, set(), max((s[0] for s in staff), default=0)
+    for i, emp, alive in sorted(staff):
+        if alive:
+            live.setdefault(emp.lower(), i)
+        else:
+            gone.add(emp.lower())
+    target, passing, holders, names, out = {}, {}, set(ledger), {}, {}
+    for _, u, stage, score in sorted(scores):
+        target.setdefault((u, stage), score)
+        passing[u] = passing.get(u, 0) + (score == 100)
+    for path, _, kind, stage, content in sorted(files, key=lambda f: (f[1], f[0])):
+        recs = records(decode(bytes(content))[0])
+        ok = bad = granted = 0
+        for i, r in enumerate(recs):
+            if i == 0 and utrim(r[0]) in HEADERS:
+                continue
+            emp, name = utrim(r[0]), utrim(r[1]) if len(r) > 1 else ""
+            k = emp.lower()
+            if len(r) != len(recs[0]) or emp == "" or (name == "" if kind == "roster" else stage not in range(1, 6) or k not in live):
+                bad += 1
+                continue
+            ok += 1
+            if kind == "roster":
+                if k not in live:
+                    top += 1
+                    live[k] = top
+                names[k] = name
+                continue
+            u = live[k]
+            if target.get((u, stage)) != 100:
+                target[u, stage] = 100
+                passing[u] = passing.get(u, 0) + 1
+            if passing.get(u, 0) >= 5 and u not in holders:
+                holders.add(u)
+                granted += 1
+        out[path] = (kind, ok, bad, granted)
+    return out, live, names, holders

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import data_dir
 from pointsmith.plans import imports as jobs
+from pointsmith.sources.tables import SCHEMAS, read_table
 from pointsmith.sources.uploads import decode_files
 import serial_model as serial
 
@@ -72,3 +76,54 @@ def test_records_end_at_line_feeds_only():
     from pointsmith.sources.uploads import split_records
     long = "x" * 200_000
     assert split_records('a\rb,c\r\nd,"e\nf"\n\n"g\r\nh",' + long) == [["a\rb", "c"], ["d", "e\nf"], ["g\r\nh", long]]
+
+
+def inbox_model(spark, root):
+    def rows(table, *columns):
+        return [tuple(r) for r in read_table(spark, root, table).select(*columns).collect()]
+
+    return serial.inbox_serial(
+        rows("upload_files", "path", "uploaded_at", "kind", "stage", "content"),
+        rows("staff", "id", "employee_id", F.col("deleted_at").isNull()),
+        [r[:4] for r in rows("quiz_scores", "id", "user_id", "quiz_index", "score", "deleted_at") if r[4] is None],
+        [r[0] for r in rows("points_ledger", "user_id", "type", "status") if r[1:] == ("quiz", "success")])
+
+
+def check_inbox(spark, root, out):
+    result = jobs.upload_inbox_apply(spark, root, out_dir=out)
+    want, live, names, holders = inbox_model(spark, root)
+    assert {r.path: tuple(r)[1:] for r in result.collect()} == want
+    people = spark.read.parquet(f"{out}/staff").filter("deleted_at is null").collect()
+    assert len({r.id for r in people}) == len(people)
+    assert {r.employee_id.lower(): r.name for r in people if r.employee_id.lower() in names} == names
+    assert {r.employee_id.lower() for r in people} == set(live)
+    bonus = spark.read.parquet(f"{out}/ledger_appends")
+    assert bonus.count() == sum(w[3] for w in want.values())
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert rejected.count() == sum(w[2] for w in want.values()) and rejected.filter("reason is null").isEmpty()
+    return want, people
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_upload_inbox_equals_serial(spark, out_root, scale):
+    check_inbox(spark, data_dir(scale), f"{out_root}/inbox-{scale}")
+
+
+def test_pass_lists_find_only_people_whom_earlier_rosters_added(spark, tmp_path):
+    """A made-up inbox: one person joins late, one comes back with nothing from before, one was there all along."""
+    t = [datetime.datetime(2026, 3, 2, hour) for hour in range(12)]
+    people = [(1, t[0], t[0], None, "OLD", "Old", False, 0, 0, 0, 0, 0, 0, ""),
+              (2, t[0], t[0], t[0], "back", "Gone", False, 0, 9, 0, 0, 9, 0, "")]
+    every = b"new\nBACK\nold\n"
+    files = [("p0", t[1], "pass_list", 1, every), ("r1", t[2], "roster", None, b"NEW,New\n"), ("p1", t[2], "pass_list", 1, every),
+             ("r2", t[3], "roster", None, b"Back,Back again\nnew,Newer\n"),
+             *((f"p{s}", t[3 + s], "pass_list", s, every) for s in range(2, 6)), ("z", t[9], "pass_list", 1, every), ("empty", t[9], "roster", None, b"")]
+    old = [(i, t[0], t[0], t[0], 2, "back", i, 100) for i in range(1, 6)]
+    for name, rows in {"staff": people, "upload_files": files, "quiz_scores": old, "points_ledger": []}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    want, people = check_inbox(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    # Files of one moment apply by path, so p1 comes before r1.
+    assert {p: w[1:] for p, w in want.items()} == {
+        "p0": (1, 2, 0), "r1": (1, 0, 0), "p1": (1, 2, 0), "r2": (2, 0, 0), "p2": (3, 0, 0), "p3": (3, 0, 0), "p4": (3, 0, 0),
+        "p5": (3, 0, 1), "z": (3, 0, 2), "empty": (0, 0, 0)}
+    assert {r.employee_id: (r.id, r.quiz_score) for r in people} == {"OLD": (1, 20), "NEW": (3, 20), "Back": (4, 20)}
