@@ -17,9 +17,9 @@ from pointsmith.operators.remarks import ACTIVITY_REFUND_REMARK, ENTRY_REFUND_RE
 
 
 def refund_outcomes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per request: not_found, wrong_type, not_successful or refunded (first failure wins)."""
+    """Per request: not_found, wrong_type, not_successful or refunded (first failure wins), with its ledger row's data."""
     rows = ledger.select(F.col("id").alias("ledger_id"), F.col("type").alias("_type"),
-                         F.col("status").alias("_status"), F.col("product_id").alias("_product_id"),
+                         F.col("status").alias("_status"), "product_id", "user_id", "points", "created_at",
                          F.lit(True).alias("_hit"))
     j = requests.join(rows, "ledger_id", "left")
     found = F.col("_hit").isNotNull()
@@ -33,7 +33,7 @@ def refund_outcomes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
                .when((F.col("_status") == SUCCESS) & (F.col("seq") == F.col("_first")), F.lit("refunded"))
                .otherwise(F.lit("not_successful")))
     return j.select("seq", "ledger_id", "endpoint", "operator_id", outcome.alias("outcome"),
-                    F.col("_type").alias("type"), F.col("_product_id").alias("product_id"))
+                    F.col("_type").alias("type"), "product_id", "user_id", "points", "created_at")
 
 
 def apply_refunds(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -50,6 +50,31 @@ def apply_refunds(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
                       else F.col(c) for c in ledger.columns])
 
 
+def restated_days(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Successful rows and points by day and type before and after the refunds, where there are any.
+
+    ``ledger`` is as it was before, with its ``day``; other days than those with refunds may be missing.
+    """
+    back = (outcomes.filter(F.col("outcome") == "refunded").groupBy(F.to_date("created_at").alias("day"), "type")
+            .agg(F.count(F.lit(1)).alias("refunded"), F.sum("points").alias("_points")))
+    before = (ledger.filter(F.col("status") == SUCCESS).groupBy("day", "type")
+              .agg(F.count(F.lit(1)).alias("success_before"), F.sum("points").alias("points_before")))
+    return back.join(before, ["day", "type"]).select(
+        "day", "type", "refunded", "success_before", (F.col("success_before") - F.col("refunded")).alias("success_after"),
+        "points_before", (F.col("points_before") - F.col("_points")).alias("points_after"))
+
+
+REFUND_RESTATEMENT_SQL = """
+WITH r AS (SELECT DISTINCT l.id FROM refund_requests q JOIN points_ledger l ON l.id = q.ledger_id
+           WHERE l.status = 'success' AND (q.endpoint <> 'activity' OR l.type = 'activity'))
+SELECT CAST(l.created_at AS DATE) AS day, l.type, CAST(count(r.id) AS BIGINT) AS refunded,
+  CAST(count(*) AS BIGINT) AS success_before, CAST(count(*) - count(r.id) AS BIGINT) AS success_after,
+  CAST(sum(l.points) AS BIGINT) AS points_before,
+  CAST(coalesce(sum(l.points) FILTER (r.id IS NULL), 0) AS BIGINT) AS points_after
+FROM points_ledger l LEFT JOIN r ON r.id = l.id WHERE l.status = 'success' GROUP BY 1, 2 HAVING count(r.id) > 0
+"""
+
+
 def returned_stock(products: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Product stock after refunds: +1 per refunded redeem (or untyped) row of a live product."""
     back = (outcomes.filter((F.col("outcome") == "refunded")

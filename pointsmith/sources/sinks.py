@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointsmith.operators.common import positions
+from pointsmith.session import cut_lineage
 from pointsmith.sources.tables import SCHEMAS
 
 # Seq or id values per bucket when numbering appended rows in two levels.
@@ -37,22 +40,46 @@ def number_new_rows(ledger: DataFrame, rows: DataFrame, order: str = "_order",
     return numbered.withColumn(id_col, (top + F.col("_pos")).cast("bigint")).drop("_pos", order)
 
 
-def append_ledger(ledger: DataFrame, rows: DataFrame, out_dir: str, name: str = "ledger_appends"
-                  ) -> DataFrame:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def append_ledger(ledger: DataFrame, rows: DataFrame, out_dir: str, name: str = "ledger_appends",
+                  run: str = "first") -> DataFrame:
     """Append new ledger rows (with ``_order`` giving their order) under ``out_dir/name``.
 
-    Rows get fresh ids after the current maximum and are partitioned by their
-    ``created_at`` date, so daily reports prune to the days they read. The folder
-    holds one run's rows: a retried run replaces them instead of adding them again.
-    Returns the appended rows in the ledger schema.
+    The rows of a run are kept apart under its name: they add to those of other runs, and a run that is
+    tried again replaces its own. Ids follow the highest one of ``ledger`` and of the runs that ended before.
+    Rows are partitioned by their ``created_at`` date, so daily reports prune to the days they read.
+    Returns the run's rows in the ledger schema.
     """
-    numbered = number_new_rows(ledger, rows)
-    cols = [f.name for f in SCHEMAS["points_ledger"].fields]
-    out = numbered.select(*[F.col(c).cast(SCHEMAS["points_ledger"][c].dataType) for c in cols],
-                          F.to_date("created_at").alias("day"))
-    path = os.path.join(out_dir, name)
-    out.write.mode("overwrite").partitionBy("day").parquet(path)
-    return ledger.sparkSession.read.schema(SCHEMAS["points_ledger"]).parquet(path).select(*cols)
+    spark, schema, path = ledger.sparkSession, SCHEMAS["points_ledger"], os.path.join(out_dir, name)
+    own, ended = os.path.join(path, f"run={run}"), os.path.join(out_dir, f"{name}_runs")
+    ids = ledger.select("id")
+    if is_complete(spark, ended):
+        others = spark.read.parquet(ended).filter(F.col("run") != run)
+        ids = ids.unionByName(others.select(F.col("last_id").alias("id")))
+    numbered = number_new_rows(ids, rows)
+    out = numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.to_date("created_at").alias("day"))
+    out.write.mode("overwrite").partitionBy("day").parquet(own)
+    added = spark.read.schema(schema).parquet(own).select(*schema.names)
+    added.agg(F.lit(run).alias("run"), F.max("id").alias("last_id")).write.mode("append").parquet(ended)
+    return added
+
+
+def with_appended(ledger: DataFrame, out_dir: str, run: str, name: str = "ledger_appends") -> DataFrame:
+    """``ledger`` with the rows that runs other than ``run`` have appended under ``out_dir/name``."""
+    schema, spark = SCHEMAS["points_ledger"], ledger.sparkSession
+    if not is_complete(spark, os.path.join(out_dir, f"{name}_runs")):
+        return ledger
+    added = spark.read.schema(f"{_ddl(schema)}, run string, day date").parquet(os.path.join(out_dir, name))
+    return ledger.unionByName(added.filter(F.col("run") != run).select(*schema.names))
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def write_partitioned_ledger(ledger: DataFrame, path: str) -> None:
@@ -64,10 +91,39 @@ def write_partitioned_ledger(ledger: DataFrame, path: str) -> None:
     of one or two days only. Files are sorted by user_id so Parquet row-group
     statistics let per-person reads skip most of a day.
     """
-    (ledger.withColumn("day", F.to_date("created_at"))
-     .repartitionByRange("day", "user_id", "id")
-     .sortWithinPartitions("day", "user_id", "id")
-     .write.mode("overwrite").partitionBy("day").parquet(path))
+    _by_day(ledger).write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def _by_day(ledger: DataFrame) -> DataFrame:
+    return (ledger.withColumn("day", F.to_date("created_at"))
+            .repartitionByRange("day", "user_id", "id")
+            .sortWithinPartitions("day", "user_id", "id"))
+
+
+def read_days(spark: SparkSession, path: str, days: list[datetime.date]) -> DataFrame:
+    """The given days of a ledger kept by day; the folders of other days are not opened."""
+    ledger = spark.read.schema(f"{_ddl(SCHEMAS['points_ledger'])}, day date").parquet(path)
+    return ledger.filter(F.col("day").isin(days))
+
+
+def days_of(spark: SparkSession, path: str, ids: DataFrame) -> list[datetime.date]:
+    """The days whose range of ids holds any of ``ids``. Only the id column is read, and one row per day is compared.
+
+    Ids grow with time but for a few late rows, so requests for recent rows leave most days out.
+    """
+    ranges = (spark.read.schema("id bigint, day date").parquet(path).groupBy("day")
+              .agg(F.min("id").alias("low"), F.max("id").alias("high")))
+    hit = ids.distinct().join(F.broadcast(ranges), (F.col("id") >= F.col("low")) & (F.col("id") <= F.col("high")))
+    return [r.day for r in hit.select("day").distinct().collect()]
+
+
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Write the days in ``rows`` anew into a ledger kept by day; the files of all other days stay.
+
+    The rows may come from the same days: they are written elsewhere first, then put in place.
+    """
+    kept = cut_lineage(rows, "days")
+    (_by_day(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
 def write_csv_with_bom(df: DataFrame, path: str, header: list[str]) -> None:

@@ -153,7 +153,7 @@ def test_appended_rows_land_in_their_date_partition(spark, out_root):
     out = f"{out_root}/appends"
     appended = sinks.append_ledger(ledger, rows, out)
     assert sorted((r.id, r.points) for r in appended.collect()) == [(6, 3), (7, 4)]
-    days = sorted(d for d in os.listdir(os.path.join(out, "ledger_appends")) if d.startswith("day="))
+    days = sorted(d for d in os.listdir(os.path.join(out, "ledger_appends", "run=first")) if d.startswith("day="))
     assert days == ["day=2026-03-01", "day=2026-03-02"]
 
 
