@@ -92,6 +92,28 @@ def positions(df: DataFrame, order: list[Column], bucket: Column,
             .drop("_bucket", "_rn", "_offset"))
 
 
+def page_by_rank(df: DataFrame, key: Column, order: list[Column], page: int, size: int) -> DataFrame:
+    """The rows numbered ``(page - 1) * size + 1`` to ``page * size`` by ``order``, with ``position`` and ``total``.
+
+    ``key`` is a whole number that does not fall along ``order``. Rows are counted by ranges of it, about the
+    square root of their number, and only the ranges that hold the page are sorted. So a late page costs
+    no more than the first one.
+    """
+    low, high, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    width = max(1, math.ceil((high - low + 1) / math.sqrt(n))) if n else 1
+    first, last = (min(at, 2 ** 63 - 1) for at in ((page - 1) * size + 1, page * size))
+    ranged = df.withColumn("_range", F.floor((key - F.lit(low or 0)) / F.lit(width)))
+    # The counts are few, so one task can add them up.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    index = counts.select("_range", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    held = index.filter((F.col("_before") < F.lit(last)) & (F.col("_before") + F.col("_n") >= F.lit(first)))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.join(F.broadcast(held), "_range").withColumn("position", (F.col("_before") + within).cast("bigint"))
+            .filter(F.col("position").between(first, last)).drop("_range", "_n", "_before")
+            .withColumn("total", F.lit(n).cast("bigint")))
+
+
 def time_bucket(ts: Column, width_seconds: int, descending: bool = False) -> Column:
     """Fixed-width time bucket number of a timestamp, negated for descending orders."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

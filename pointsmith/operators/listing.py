@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsmith.functions.text import like_contains
+from pointsmith.operators.balances import passing_row_counts
 from pointsmith.operators.common import (
-    FAILED, activity_cap, balanced_bucket_seconds, live_rows, members, positions, time_bucket)
+    FAILED, STAGES, activity_cap, balanced_bucket_seconds, live_rows, members, page_by_rank, positions, time_bucket)
+from pointsmith.operators.progress import matrix_columns, stage_flags
 
 # Stage opening times are written like "2026-03-02 9:00" (one- or two-digit hour).
 OPEN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
@@ -16,10 +18,46 @@ OPEN_TIME_FORMAT = "yyyy-MM-dd H:mm"
 
 def user_search(staff: DataFrame, term: str) -> DataFrame:
     """Members whose employee id or name contains ``term`` ignoring case; ``%``/``_`` are wildcards."""
+    return matching_members(staff, term).select("user_id", "employee_id", "name")
+
+
+def matching_members(staff: DataFrame, term: str) -> DataFrame:
     pat = like_contains(term)
-    m = members(staff)
     hit = F.col("employee_id").ilike(pat) | F.col("name").ilike(pat)
-    return m.filter(hit).select(F.col("id").alias("user_id"), "employee_id", "name")
+    return members(staff).filter(hit).select(F.col("id").alias("user_id"), "employee_id", "name", "office")
+
+
+def member_score_page(staff: DataFrame, scores: DataFrame, term: str = "", page: int = 1, size: int = 20) -> DataFrame:
+    """One page of the members that match ``term``, by id, with their stage results and the number of matches.
+
+    Stage results are read for the members on the page only.
+    """
+    page, size = clamp_page(page, size)
+    top = page_by_rank(matching_members(staff, term), F.col("user_id"), [F.col("user_id")], page, size)
+    top = top.withColumnRenamed("total", "_total")
+    shown = scores.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
+    wide = matrix_columns(top.join(stage_flags(shown), "user_id", "left").join(passing_row_counts(shown), "user_id", "left"),
+                          ["position", "passed_rows", "_total"])
+    return wide.select("position", "user_id", "employee_id", "name", "office",
+                       F.coalesce("passed_rows", F.lit(0)).cast("bigint").alias("passing_rows"),
+                       *[f"quiz_{n}" for n in STAGES], "passed_count", "quiz_score", F.col("_total").alias("total"))
+
+
+def member_score_page_sql(term: str = "", page: int = 1, size: int = 20) -> str:
+    page, size = clamp_page(page, size)
+    flags = ", ".join(f"coalesce(bool_or(l.quiz_index = {n} AND l.sc = 100), false) AS quiz_{n}" for n in STAGES)
+    passed = " + ".join(f"quiz_{n}::INT" for n in STAGES)
+    return f"""
+WITH m AS (SELECT u.*, s.office, row_number() OVER (ORDER BY user_id) AS position, count(*) OVER () AS total
+           FROM ({user_search_sql(term)}) u JOIN staff s ON s.id = u.user_id),
+l AS (SELECT user_id, quiz_index, arg_max(score, id) AS sc FROM quiz_scores WHERE deleted_at IS NULL GROUP BY 1, 2),
+f AS (SELECT m.position, m.user_id, m.employee_id, m.name, m.office, m.total, {flags},
+        (SELECT count(*) FROM quiz_scores q WHERE q.user_id = m.user_id AND q.deleted_at IS NULL AND q.score = 100) AS passing_rows
+      FROM m LEFT JOIN l ON l.user_id = m.user_id WHERE m.position BETWEEN {(page - 1) * size + 1} AND {page * size}
+      GROUP BY ALL)
+SELECT position, user_id, employee_id, name, office, passing_rows, {", ".join(f"quiz_{n}" for n in STAGES)},
+  CAST({passed} AS INTEGER) AS passed_count, CAST(CASE WHEN {passed} = 5 THEN 20 ELSE 0 END AS INTEGER) AS quiz_score, total FROM f
+"""
 
 
 def user_search_sql(term: str) -> str:
@@ -91,21 +129,13 @@ def clamp_page(page: int, size: int) -> tuple[int, int]:
 
 
 def ledger_page(ledger: DataFrame, page: int = 1, size: int = 20) -> DataFrame:
-    """One page of the ledger, newest first, with the total row count on every row.
-
-    The page is an ordered limit of ``page * size`` rows, skipping the first
-    ``(page - 1) * size``; the total is a scalar subquery.
-    """
+    """One page of the ledger, newest first, with the total row count on every row."""
     page, size = clamp_page(page, size)
-    skip = (page - 1) * size
-    order = [F.desc("created_at"), F.desc("id")]
     cols = ["id", "created_at", "employee_id", "product_name", "points", "status", "type"]
-    # Spark takes 32-bit offsets; no ordered limit of that length could be served anyway, and the page is empty.
-    rows = ledger.select(*cols).orderBy(*order)
-    top = rows.offset(skip).limit(size) if skip + size < 1 << 31 else rows.limit(0)
-    total = ledger.agg(F.count(F.lit(1))).scalar()
-    pos = (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("bigint")
-    return top.select(pos.alias("position"), *cols, total.cast("bigint").alias("total"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    age = -F.timestamp_diff("MICROSECOND", epoch, F.col("created_at"))
+    top = page_by_rank(ledger.select(*cols), age, [F.desc("created_at"), F.desc("id")], page, size)
+    return top.select("position", *cols, "total")
 
 
 def ledger_page_sql(page: int = 1, size: int = 20) -> str:

@@ -43,18 +43,19 @@ def stage_flags(scores: DataFrame) -> DataFrame:
     return live.groupBy("user_id").agg(*aggs)
 
 
-def _matrix_columns() -> list:
+def _flag_columns() -> list:
     return [F.coalesce(F.col(f"s{n}") == PASS_SCORE, F.lit(False)).alias(f"quiz_{n}") for n in STAGES]
 
 
 def score_matrix(staff: DataFrame, scores: DataFrame) -> DataFrame:
     """Per member: pass flag per stage, number of flags set, and quiz points (20 if all five)."""
     m = members(staff).select(F.col("id").alias("user_id"), "employee_id", "name", "office")
-    return _finish_matrix(m.join(stage_flags(scores), "user_id", "left"))
+    return matrix_columns(m.join(stage_flags(scores), "user_id", "left"))
 
 
-def _finish_matrix(df: DataFrame, extra: list[str] = ()) -> DataFrame:
-    df = df.select("user_id", "employee_id", "name", "office", *extra, *_matrix_columns())
+def matrix_columns(df: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Score-matrix columns of people joined with their :func:`stage_flags`, keeping the ``extra`` ones."""
+    df = df.select("user_id", "employee_id", "name", "office", *extra, *_flag_columns())
     count = sum(F.col(f"quiz_{n}").cast("int") for n in STAGES)
     return (df.withColumn("passed_count", count.cast("int"))
             .withColumn("quiz_score", F.when(F.col("passed_count") == len(STAGES), F.lit(BONUS_POINTS))
@@ -93,7 +94,7 @@ def leaderboard(staff: DataFrame, scores: DataFrame, k: int = 20) -> DataFrame:
             .withColumn("passed_rows", F.coalesce("passed_rows", F.lit(0))))
     top = base.orderBy(F.desc("passed_rows"), "user_id").limit(k)
     flags = stage_flags(scores.join(F.broadcast(top.select("user_id")), "user_id", "left_semi"))
-    wide = _finish_matrix(top.join(flags, "user_id", "left"), extra=["passed_rows"])
+    wide = matrix_columns(top.join(flags, "user_id", "left"), extra=["passed_rows"])
     rank = F.row_number().over(Window.orderBy(F.desc("passed_rows"), "user_id")).cast("int")
     return wide.select(rank.alias("rank"), "user_id", "employee_id", "name", "office",
                        *[f"quiz_{n}" for n in STAGES], "passed_count", "quiz_score")

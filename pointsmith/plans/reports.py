@@ -203,3 +203,7 @@ def load_test_report(spark: SparkSession, root: str) -> DataFrame:
 
 def points_liability_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.points_liability_trend(*_t(spark, root, "points_ledger"))
+
+
+def member_score_page(spark: SparkSession, root: str, term: str = "", page: int = 1, size: int = 20) -> DataFrame:
+    return listing.member_score_page(*_t(spark, root, "staff", "quiz_scores"), term=term, page=page, size=size)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import data_dir, duck, rows_of, sql_rows
 from pointsmith.operators import balances, listing, progress, reports, requestlog
+from pointsmith.operators.common import page_by_rank
 from pointsmith.plans import reports as jobs
 from pointsmith.plans import state
 
@@ -43,6 +45,7 @@ CASES = {
     "user_search": (jobs.user_search, listing.user_search_sql("明")),
     "ledger_search": (jobs.ledger_search, listing.ledger_search_sql("", "success", "redeem")),
     "user_history": (jobs.user_history, listing.USER_HISTORY_SQL),
+    "member_score_page": (jobs.member_score_page, listing.member_score_page_sql()),
     "ledger_page": (jobs.ledger_page, listing.ledger_page_sql(3, 50)),
     "catalog_listing": (jobs.catalog_listing, listing.catalog_listing_sql(False)),
     "settings_view": (jobs.settings_view, listing.SETTINGS_VIEW_SQL),
@@ -93,3 +96,26 @@ def test_parameterised_listings_match_sql(spark, scale):
     assert rows_of(jobs.ledger_search(spark, root, term="e0%1", status="", type_="")) == sql_rows(
         con, listing.ledger_search_sql("e0%1", "", ""))[1]
     assert rows_of(jobs.user_search(spark, root, term="_0")) == sql_rows(con, listing.user_search_sql("_0"))[1]
+
+
+@pytest.mark.parametrize("page,size", [(1, 100), (2, 7), (-3, 0), (10 ** 9, 100), (10 ** 30, 20)])
+def test_any_page_can_be_shown(spark, page, size):
+    root = data_dir("odd")
+    con = duck(root)
+    last = con.execute("SELECT count(*) // 100 + 1 FROM points_ledger").fetchone()[0]
+    for n in (page, last):
+        want = sql_rows(con, listing.ledger_page_sql(n, size))[1] if n < 10 ** 15 else []
+        assert rows_of(jobs.ledger_page(spark, root, page=n, size=size)) == want
+    for term in ("", "0_1", "nobody is called so"):
+        want = sql_rows(con, listing.member_score_page_sql(term, page, size))[1] if page < 10 ** 15 else []
+        assert rows_of(jobs.member_score_page(spark, root, term=term, page=page, size=size)) == want
+
+
+def test_pages_follow_each_other_without_gaps(spark):
+    """Made-up keys with many ties, read page by page."""
+    keys = [0] * 50 + [3] * 5 + list(range(-40, 40, 3))
+    rows = spark.createDataFrame(list(enumerate(keys)), "id bigint, key bigint")
+    pages = [page_by_rank(rows, F.col("key"), [F.col("key"), F.desc("id")], n, 20).collect() for n in range(1, 7)]
+    want = sorted(enumerate(keys), key=lambda r: (r[1], -r[0]))
+    got = sorted((r.position, r.id, r.key, r.total) for p in pages for r in p)
+    assert got == [(i, *r, len(keys)) for i, r in enumerate(want, 1)]
