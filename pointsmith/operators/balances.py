@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsmith.operators.common import (
-    BONUS_POINTS, BONUS_ROWS, floor_zero, ledger_sums, live_rows, members, passing_rows)
+    ACTIVITY, BONUS_POINTS, BONUS_ROWS, INITIAL, QUIZ, REDEEM, floor_zero, ledger_sums, live_rows, members, passing_rows, sum_if)
 
 _PARTS = ["quiz_score", "activity_points", "initial_points", "used_points"]
 
@@ -36,6 +36,14 @@ def point_balances(staff: DataFrame, ledger: DataFrame) -> DataFrame:
             .select(F.col("id").alias("user_id"), *_PARTS, _available().alias("available_points")))
 
 
+def less_refunds(balances: DataFrame, refunded: DataFrame) -> DataFrame:
+    """Point balances after ledger rows (``user_id``, ``type``, ``points``) have been refunded."""
+    types = dict(zip(_PARTS, (QUIZ, ACTIVITY, INITIAL, REDEEM), strict=True))
+    back = refunded.groupBy("user_id").agg(*(sum_if(F.col("type") == t).alias(f"_{c}") for c, t in types.items()))
+    left = [(F.col(c) - F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in _PARTS]
+    return balances.join(back, "user_id", "left").select("user_id", *left).withColumn("available_points", _available())
+
+
 POINT_BALANCES_SQL = """
 WITH s AS (
   SELECT user_id,

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsmith.operators.common import ACTIVITY, REDEEM, REFUNDED, SUCCESS
+from pointsmith.operators.limits import bounded_broadcast
 from pointsmith.operators.remarks import ACTIVITY_REFUND_REMARK, ENTRY_REFUND_REMARK
 
 
 def refund_outcomes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per request: not_found, wrong_type, not_successful or refunded (first failure wins), with its ledger row's data."""
-    rows = ledger.select(F.col("id").alias("ledger_id"), F.col("type").alias("_type"),
+    # Only the rows asked for are joined; while they are few, the ledger is not shuffled for them.
+    asked = bounded_broadcast(requests.select(F.col("ledger_id").alias("id")).distinct())
+    rows = ledger.join(asked, "id", "left_semi").select(F.col("id").alias("ledger_id"), F.col("type").alias("_type"),
                          F.col("status").alias("_status"), "product_id", "user_id", "points", "created_at",
                          F.lit(True).alias("_hit"))
     j = requests.join(rows, "ledger_id", "left")
