@@ -15,7 +15,8 @@ OUTCOMES = ("seq bigint, ledger_id bigint, endpoint string, operator_id bigint,
 
 
 def stream_refunds(spark: SparkSession, landing: str, staff: DataFrame, products: DataFrame, ledger: DataFrame,
-                   out_dir: str, run_to_completion: bool = True) -> DataFrame:
+                   out_dir: str, run_to_completion: bool = True,
+                   max_files: int | None = 1) -> DataFrame:
     """Refund requests applied as they arrive; one row per request with the outcome that all of them together give.
 
     A ledger row gives back its points and stock in the first micro-batch that refunds it. If a request
@@ -39,7 +40,7 @@ def stream_refunds(spark: SparkSession, landing: str, staff: DataFrame, products
         fresh.unpersist()
         decided.unpersist()
 
-    run_batches(read_stream(spark, landing, "refund_requests"), out_dir, "refunds", handle, run_to_completion)
+    run_batches(read_stream(spark, landing, "refund_requests", max_files), out_dir, "refunds", handle, run_to_completion)
     outcomes = settled_outcomes(read_batches(spark, out_dir, "outcomes", OUTCOMES))
     if run_to_completion:
         sinks.write_table(apply_refunds(ledger, outcomes), out_dir, "points_ledger")
