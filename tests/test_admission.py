@@ -136,13 +136,10 @@ def _serial_redemptions(products, balances, scans):
     return out
 
 
-@pytest.mark.parametrize("case", range(6))
-def test_redemption_fixed_point_equals_serial_on_random_cases(spark, case):
+def _redeemed(spark, people, products, balances, scans):
     from pyspark.sql import functions as F
     from pointsmith.operators.admission import redeem_products
     from pointsmith.sources.tables import SCHEMAS
-    rng = random.Random(100 + case)
-    people, products, balances, scans = _random_redemption_case(rng)
     t0 = datetime.datetime(2026, 3, 2, 9, 0, 0)
     unix = int((t0 - datetime.datetime(1970, 1, 1)).total_seconds()) - 8 * 3600
     staff = spark.createDataFrame([(u, t0, t0, None, e, n, False, 0, 0, 0, 0, 0, 0, "") for u, e, n in people],
@@ -155,8 +152,36 @@ def test_redemption_fixed_point_equals_serial_on_random_cases(spark, case):
         "qr_data", F.concat_ws("|", "qr_data", hmac_sha256_hex(F.col("qr_data"), TEST_KEY)))
     start = spark.createDataFrame(list(balances.items()), "user_id bigint, slack bigint")
     got = redeem_products(scan_df, staff, prods, None, None, TEST_KEY, start=start)
-    got = {r.seq: (r.outcome, r.required, r.available) for r in got.collect()}
+    return {r.seq: (r.outcome, r.required, r.available) for r in got.collect()}
+
+
+@pytest.mark.parametrize("case", range(6))
+def test_redemptions_equal_serial_on_random_cases(spark, monkeypatch, case):
+    from pointsmith.operators import admission
+    monkeypatch.setattr(admission, "REPLAY", 1 + case)  # few at a time, so that the folds have something to do
+    people, products, balances, scans = _random_redemption_case(random.Random(100 + case))
+    assert _redeemed(spark, people, products, balances, scans) == _serial_redemptions(products, balances, scans)
+
+
+def test_long_sell_out_cascade_equals_serial(spark, monkeypatch):
+    """Everybody wants one thing and, if it is gone, takes what the next person came for. Later passes read fewer rows."""
+    from pointsmith.operators import admission
+    links, read = 80, []
+
+    def fold(requests, slack, **options):
+        read.append(requests.count())
+        return slack_fold(requests, slack, **options)
+
+    monkeypatch.setattr(admission, "slack_fold", fold)
+    monkeypatch.setattr(admission, "REPLAY", 40)
+    people = [(u, f"E{u:03d}", f"P{u}") for u in range(links)]
+    products = [(p, 10, 1) for p in range(links)]
+    balances = dict.fromkeys(range(links), 10)
+    scans = [(2 * u + i, u, u - 1 + i) for u in range(links) for i in (0, 1) if u - 1 + i >= 0]
+    got = _redeemed(spark, people, products, balances, scans)
     assert got == _serial_redemptions(products, balances, scans)
+    assert sum(outcome == "redeemed" for outcome, _, _ in got.values()) == links
+    assert len(read) > 2 and all(b < a for a, b in zip(read, read[1:]))
 
 
 def test_numbers_with_a_line_break_are_refused(spark):
