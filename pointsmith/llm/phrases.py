@@ -32,6 +32,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SLOT_BITS = 20
 # Phrases in one trie. More of them take further tries, and each reads the frequent words of the corpus again.
 TRIE_PHRASES = 1 << 18
+# Phrases that a task remembers to have sent, 8 bytes each.
+REMEMBERED = 1 << 22
 # What Spark hands to a Python worker at once. Lists of words and their copies on either side take several times as much.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20)
 UNKNOWN = "und"
@@ -144,14 +146,20 @@ def _sums(size: int, shorter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _spelled_out(levels: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct phrases of each run that are in their level's bitmap, as keys of their words."""
-    cutter = Tokenizer()
+    """The phrases of this task that are in their level's bitmap, as keys of their words.
+
+    A phrase is sent where it is first seen; when very many are remembered, the memory starts anew.
+    """
+    cutter, seen = Tokenizer(), np.zeros(1, np.uint64)
     for keys in _sequences(batches):
         for size in range(2, 2 + len(levels)):
             shorter = levels[size - 3].value if size > 2 else None
             at, prints = _frequent_parts(cutter, keys, size, shorter)
             held = _holds(levels[size - 2].value, prints)
-            at = at[held][np.unique(prints[held], return_index=True)[1]]
+            own, first = np.unique(prints[held], return_index=True)
+            fresh = seen[np.minimum(np.searchsorted(seen, own), len(seen) - 1)] != own
+            seen = np.union1d(seen if len(seen) < REMEMBERED else seen[:1], own)
+            at = at[held][first[fresh]]
             rows = np.zeros((len(at), LONGEST), np.int64)
             rows[:, :size] = keys.view(np.int64)[at[:, None] + np.arange(size)]
             yield pa.record_batch({f"w{i}": pa.array(rows[:, i]) for i in range(LONGEST)})
@@ -183,12 +191,15 @@ def _phrases(tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                "n": batch.column("n")})
 
 
+def _shards(runs: DataFrame) -> DataFrame:
+    """The runs in no more tasks than can work at once, for steps in which each task sends every phrase that it has."""
+    return runs.coalesce(runs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _counted(runs: DataFrame, candidates: DataFrame) -> DataFrame:
     """``keys`` and exact ``n`` of every candidate, trie by trie."""
     spark = runs.sparkSession
     words = [f"w{i}" for i in range(LONGEST)]
-    # Every task sends its count of each phrase, so there are no more tasks than can run at once.
-    shards = runs.coalesce(spark.sparkContext.defaultParallelism)
     shelves = candidates.count() // TRIE_PHRASES + 1
     shelved = candidates.withColumn("shelf", F.pmod(F.xxhash64(*words), F.lit(shelves)).cast("int"))
     tries = cut_lineage(shelved.groupBy("shelf").applyInArrow(
@@ -199,7 +210,7 @@ def _counted(runs: DataFrame, candidates: DataFrame) -> DataFrame:
             tree = spark.sparkContext.broadcast((
                 np.frombuffer(row.base, np.int32), np.frombuffer(row.parent, np.int32),
                 np.frombuffer(row.accepts, bool), np.frombuffer(row.symbols, np.uint64)))
-            own = (shards.mapInArrow(lambda b, t=tree: _visits(t, b), "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
+            own = (_shards(runs).mapInArrow(lambda b, t=tree: _visits(t, b), "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
                    .mapInArrow(lambda b, t=tree: _phrases(t, b), "keys array<bigint>, n bigint"))
             own = cut_lineage(own, "phrase-counts")
             counts = own if counts is None else counts.unionByName(own)
@@ -235,7 +246,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
         shorter = levels[-1] if levels else None
         sums = runs.mapInArrow(lambda b, k=size, s=shorter: _sums(k, s, b), "key bigint, n bigint")
         levels.append(send(_bitmap(sums.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))))
-    found = runs.mapInArrow(lambda b: _spelled_out(levels, b), ", ".join(f"w{i} bigint" for i in range(LONGEST))).distinct()
+    found = _shards(runs).mapInArrow(lambda b: _spelled_out(levels, b), ", ".join(f"w{i} bigint" for i in range(LONGEST))).distinct()
     candidates = cut_lineage(found, "phrases")
     for sent in [known, *levels]:
         sent.destroy()
