@@ -7,11 +7,12 @@ partially aggregated before the shuffle, then one join to staff.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsmith.operators.common import (
-    ACTIVITY, BONUS_POINTS, BONUS_ROWS, INITIAL, QUIZ, REDEEM, floor_zero, ledger_sums, live_rows, members, passing_rows, sum_if)
+    ACTIVITY, BONUS_POINTS, BONUS_ROWS, INITIAL, QUIZ, REDEEM, SUCCESS, balanced_bucket_seconds, floor_zero, ledger_sums,
+    live_rows, members, passing_rows, sum_if, time_bucket)
 
 _PARTS = ["quiz_score", "activity_points", "initial_points", "used_points"]
 
@@ -233,3 +234,33 @@ SELECT id user_id, points, CAST(greatest(0, quiz_score+activity_points+initial_p
 FROM staff WHERE deleted_at IS NULL AND NOT is_admin
   AND points IS DISTINCT FROM CAST(greatest(0, quiz_score+activity_points+initial_points-used_points) AS BIGINT)
 """
+
+
+def overspent_redemptions(ledger: DataFrame) -> DataFrame:
+    """Successful redemptions that cost more than the person had at that moment, with the balance before them.
+
+    The balance is the sum over the person's earlier successful rows by time and id, never floored. It is
+    summed within ranges of time first and then over the ranges, so that nobody's rows are sorted in one task.
+    """
+    gain = (F.when(F.col("type").isin(QUIZ, ACTIVITY, INITIAL), F.col("points")).when(F.col("type") == REDEEM, -F.col("points"))
+            .otherwise(F.lit(0)))
+    rows = ledger.filter(F.col("status") == SUCCESS).select("id", "user_id", "created_at", "type", "points", gain.alias("_gain"))
+    width = balanced_bucket_seconds(rows, "created_at", ["user_id"])
+    rows = rows.withColumn("_range", time_bucket(F.col("created_at"), width))
+    earlier = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy("user_id", "_range").orderBy("created_at", "id").rowsBetween(*earlier)
+    before = Window.partitionBy("user_id").orderBy("_range").rowsBetween(*earlier)
+    starts = rows.groupBy("user_id", "_range").agg(F.sum("_gain").alias("_sum")).select(
+        "user_id", "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    balance = (F.col("_start") + F.col("_own")).cast("bigint")
+    return (rows.withColumn("_own", F.coalesce(F.sum("_gain").over(within), F.lit(0))).filter(F.col("type") == REDEEM)
+            .join(starts, ["user_id", "_range"]).filter(F.col("points") > balance)
+            .select(F.col("id").alias("ledger_id"), "user_id", "points", balance.alias("balance_before")))
+
+
+OVERSPENT_REDEMPTIONS_SQL = """
+SELECT id AS ledger_id, user_id, points, CAST(b AS BIGINT) AS balance_before FROM (
+  SELECT *, coalesce(sum(CASE WHEN type IN ('quiz', 'activity', 'initial') THEN points WHEN type = 'redeem' THEN -points ELSE 0 END)
+    OVER (PARTITION BY user_id ORDER BY created_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b
+  FROM points_ledger WHERE status = 'success') WHERE type = 'redeem' AND points > b
+"""

@@ -207,3 +207,7 @@ def points_liability_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def member_score_page(spark: SparkSession, root: str, term: str = "", page: int = 1, size: int = 20) -> DataFrame:
     return listing.member_score_page(*_t(spark, root, "staff", "quiz_scores"), term=term, page=page, size=size)
+
+
+def overspend_audit(spark: SparkSession, root: str) -> DataFrame:
+    return balances.overspent_redemptions(*_t(spark, root, "points_ledger"))

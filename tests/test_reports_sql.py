@@ -45,6 +45,7 @@ CASES = {
     "user_search": (jobs.user_search, listing.user_search_sql("明")),
     "ledger_search": (jobs.ledger_search, listing.ledger_search_sql("", "success", "redeem")),
     "user_history": (jobs.user_history, listing.USER_HISTORY_SQL),
+    "overspend_audit": (jobs.overspend_audit, balances.OVERSPENT_REDEMPTIONS_SQL),
     "member_score_page": (jobs.member_score_page, listing.member_score_page_sql()),
     "ledger_page": (jobs.ledger_page, listing.ledger_page_sql(3, 50)),
     "catalog_listing": (jobs.catalog_listing, listing.catalog_listing_sql(False)),
