@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointsmith.operators import rollup
 from pointsmith.operators.common import (
     ACTIVITY, FAILED, INITIAL, QUIZ, REDEEM, REFUNDED, SUCCESS, activity_cap, members,
     passing_rows, sum_if)
@@ -22,8 +23,6 @@ POINT_BUCKETS = [("0分", 0, 0), ("1-20分", 1, 20), ("21-50分", 21, 50), ("51-
                  ("101-180分", 101, 180)]
 # Label of the last bucket: everything else, including negative or missing points.
 POINT_BUCKET_REST = "180分以上"
-# Display position of the dashboard's ledger types; other types get 0.
-TYPE_POSITIONS = {INITIAL: 1, ACTIVITY: 2, REDEEM: 3}
 CARD_TYPES = [INITIAL, ACTIVITY, REDEEM]
 
 
@@ -110,13 +109,7 @@ SELECT CAST(p AS BIGINT) participated, CAST(m AS BIGINT) members,
 
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """Successful points per type and the successful redemption count, over the whole ledger."""
-    t = F.col("type")
-    return (ledger.filter(F.col("status") == SUCCESS)
-            .agg(sum_if(t == INITIAL).alias("initial_points"),
-                 sum_if(t == ACTIVITY).alias("activity_points"),
-                 sum_if(t == QUIZ).alias("quiz_points"),
-                 sum_if(t == REDEEM).alias("redeem_points"),
-                 F.count_if(t == REDEEM).cast("bigint").alias("redeem_count")))
+    return rollup.totals(rollup.roll_up(ledger, "type"))
 
 
 LEDGER_TOTALS_SQL = """
@@ -167,38 +160,9 @@ GROUP BY label, position
 """
 
 
-def _type_position(t: Column) -> Column:
-    out = F.lit(0)
-    for name, pos in TYPE_POSITIONS.items():
-        out = F.when(t == name, F.lit(pos)).otherwise(out)
-    return out.cast("int")
-
-
-def _per_person_then_type(rows: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Aggregate by (type, employee_id) first, then by type: one scan, and distinct people for free.
-
-    The first aggregate has one row per person and type, so the second one
-    counts people with ``count_if`` instead of a distinct aggregate.
-    """
-    s = F.col("status")
-    flags = {"_ok": F.max((s == SUCCESS).cast("int"))}
-    flags.update({k: F.max(v.cast("int")) for k, v in (extra or {}).items()})
-    per = rows.groupBy("type", "employee_id").agg(
-        F.count(F.lit(1)).alias("_n"), sum_if(s == SUCCESS).alias("_pts"),
-        F.count_if(s == FAILED).alias("_failed"), F.count_if(s == REFUNDED).alias("_refunded"),
-        *[v.alias(k) for k, v in flags.items()])
-    return per
-
-
 def type_stats(ledger: DataFrame) -> DataFrame:
     """Per ledger type other than quiz: people reached (successful rows), rows, points, failures, refunds."""
-    per = _per_person_then_type(ledger.filter(F.col("type") != QUIZ))
-    return (per.groupBy("type")
-            .agg(F.count_if(F.col("_ok") == 1).cast("bigint").alias("participants"),
-                 F.sum("_n").cast("bigint").alias("op_count"), F.sum("_pts").cast("bigint").alias("total_points"),
-                 F.sum("_failed").cast("bigint").alias("fail_count"),
-                 F.sum("_refunded").cast("bigint").alias("refund_count"))
-            .withColumn("position", _type_position(F.col("type"))))
+    return rollup.type_stats(rollup.roll_up(ledger, "type", "employee_id"))
 
 
 TYPE_STATS_SQL = """
@@ -237,15 +201,7 @@ def type_reach_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def today_stats(ledger: DataFrame, as_of: str | None = None) -> DataFrame:
     """Per type other than quiz on one date: people and rows of any status, successful points."""
-    day = F.to_date("created_at")
-    rows = ledger.filter(F.col("type") != QUIZ)
-    rows = rows.filter(day == _as_of(ledger, as_of))
-    s = F.col("status")
-    return (rows.groupBy("type")
-            .agg(F.count_distinct("employee_id").cast("bigint").alias("participants"),
-                 _count().alias("op_count"), sum_if(s == SUCCESS).alias("total_points"))
-            .select("type", "participants", "op_count", "total_points",
-                    _type_position(F.col("type")).alias("position")))
+    return rollup.day_stats(rollup.roll_up(ledger, "day", "type", "employee_id"), _as_of(ledger, as_of))
 
 
 TODAY_STATS_SQL = """
@@ -266,12 +222,7 @@ def _as_of(ledger: DataFrame, as_of: str | None) -> Column:
 
 def daily_trend(ledger: DataFrame, as_of: str | None = None) -> DataFrame:
     """Successful activity and redeem counts per date from ``as_of - 6`` on, with no upper bound."""
-    day = F.to_date("created_at")
-    t, s = F.col("type"), F.col("status") == SUCCESS
-    return (ledger.filter(t.isin(ACTIVITY, REDEEM) & (day >= F.date_sub(_as_of(ledger, as_of), 6)))
-            .groupBy(day.alias("day"))
-            .agg(F.count_if(s & (t == ACTIVITY)).cast("bigint").alias("activity_ops"),
-                 F.count_if(s & (t == REDEEM)).cast("bigint").alias("redeem_ops")))
+    return rollup.trend(rollup.roll_up(ledger, "day", "type"), _as_of(ledger, as_of))
 
 
 DAILY_TREND_SQL = """
@@ -370,21 +321,9 @@ SELECT CAST(position AS INTEGER) rank, office, count FROM (
 """
 
 
-def _ranked(groups: DataFrame, order: list[Column], k: int) -> DataFrame:
-    top = groups.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def activity_ranking(ledger: DataFrame, k: int = 20) -> DataFrame:
     """Successful activity rows by name: distinct people, scans and points; top ``k`` by people."""
-    rows = ledger.filter((F.col("type") == ACTIVITY) & (F.col("status") == SUCCESS))
-    people = (rows.select("product_name", "employee_id").distinct()
-              .groupBy("product_name").agg(_count().alias("participants")))
-    figures = rows.groupBy("product_name").agg(_count().alias("scan_count"),
-                                               F.sum("points").cast("bigint").alias("total_points"))
-    g = figures.join(people, "product_name").withColumnRenamed("product_name", "name")
-    r = _ranked(g, [F.desc("participants"), F.col("name")], k)
-    return r.select("rank", "name", "participants", "scan_count", "total_points")
+    return rollup.activity_ranking(rollup.roll_up(ledger, "type", "product_name", "employee_id"), k)
 
 
 ACTIVITY_RANKING_SQL = """
@@ -398,14 +337,7 @@ SELECT CAST(row_number() OVER (ORDER BY participants DESC, name) AS INTEGER) ran
 
 def product_ranking(ledger: DataFrame, k: int = 20) -> DataFrame:
     """Successful redemptions by product name: count, points, distinct people; top ``k`` by count."""
-    rows = ledger.filter((F.col("type") == REDEEM) & (F.col("status") == SUCCESS))
-    people = (rows.select("product_name", "employee_id").distinct()
-              .groupBy("product_name").agg(_count().alias("participants")))
-    figures = rows.groupBy("product_name").agg(_count().alias("redeem_count"),
-                                               F.sum("points").cast("bigint").alias("total_points"))
-    g = figures.join(people, "product_name").withColumnRenamed("product_name", "name")
-    r = _ranked(g, [F.desc("redeem_count"), F.col("name")], k)
-    return r.select("rank", "name", "redeem_count", "total_points", "participants")
+    return rollup.product_ranking(rollup.roll_up(ledger, "type", "product_name", "employee_id"), k)
 
 
 PRODUCT_RANKING_SQL = """
@@ -423,8 +355,12 @@ def silent_users(staff: DataFrame, ledger: DataFrame) -> DataFrame:
     The ledger side is reduced to its distinct lower-cased employee ids
     before the anti-join, so the booth account's many rows become one key.
     """
-    active = (ledger.filter((F.col("status") == SUCCESS) & F.col("type").isin(ACTIVITY, REDEEM))
-              .select(F.lower("employee_id").alias("k")).distinct())
+    return _without(staff, ledger.filter((F.col("status") == SUCCESS) & F.col("type").isin(ACTIVITY, REDEEM)))
+
+
+def _without(staff: DataFrame, active: DataFrame) -> DataFrame:
+    """Members whose employee id, in any case, is not in ``active``."""
+    active = active.select(F.lower("employee_id").alias("k")).distinct()
     m = members(staff).select(F.col("id").alias("user_id"), "employee_id",
                               F.lower("employee_id").alias("k"))
     return m.join(active, "k", "left_anti").select("user_id", "employee_id")
@@ -481,39 +417,26 @@ FROM m, a, o, l, cap
 """
 
 
-def dashboard(staff: DataFrame, scores: DataFrame, ledger: DataFrame, as_of: str | None = None,
+def dashboard(staff: DataFrame, scores: DataFrame, by_day: DataFrame, as_of: str | None = None,
               k: int = 20) -> DataFrame:
     """One nested dashboard row: eleven headline figures and seven ranked lists.
 
-    Each list is a small aggregate (buckets, types, days, offices, top-k
-    rankings) folded into an array of structs, ordered by its rank column.
+    ``by_day`` is the ledger's roll-up, best a stored one: every ledger figure comes from it.
     """
-    def as_list(df: DataFrame, name: str, order: str) -> DataFrame:
-        return df.agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *df.columns)))
-                      .alias("_l")).select(
-            F.transform("_l", lambda x: x.dropFields("_o")).alias(name))
-
-    scalars = (total_members(staff)
-               .crossJoin(participated_users(scores))
-               .crossJoin(all_passed_users(scores))
-               .crossJoin(avg_passed_quizzes(scores))
-               .crossJoin(ledger_totals(ledger))
-               .crossJoin(zero_points_users(staff))
-               .crossJoin(silent_users(staff, ledger).agg(_count().alias("silent_users"))))
-    trend = daily_trend(ledger, as_of)
-    lists = [
-        as_list(points_distribution(staff), "points_distribution", "position"),
-        as_list(type_stats(ledger), "type_stats", "position"),
-        as_list(today_stats(ledger, as_of), "today_stats", "position"),
-        as_list(trend, "daily_trend", "day"),
-        as_list(office_stats(staff), "office_stats", "position"),
-        as_list(activity_ranking(ledger, k), "activity_ranking", "rank"),
-        as_list(product_ranking(ledger, k), "product_ranking", "rank"),
-    ]
-    out = scalars
-    for df in lists:
-        out = out.crossJoin(df)
-    return out
+    figures = rollup.ledger_figures(by_day, as_of, k)
+    active = by_day.filter((F.col("success_count") > 0) & F.col("type").isin(ACTIVITY, REDEEM))
+    out = (total_members(staff)
+           .crossJoin(participated_users(scores))
+           .crossJoin(all_passed_users(scores))
+           .crossJoin(avg_passed_quizzes(scores))
+           .crossJoin(figures)
+           .crossJoin(zero_points_users(staff))
+           .crossJoin(_without(staff, active).agg(_count().alias("silent_users")))
+           .crossJoin(rollup.as_list(points_distribution(staff), "points_distribution", "position"))
+           .crossJoin(rollup.as_list(office_stats(staff), "office_stats", "position")))
+    lists = ["points_distribution", "type_stats", "today_stats", "daily_trend", "office_stats", "activity_ranking",
+             "product_ranking"]
+    return out.select(*(c for c in out.columns if c not in lists), *lists)
 
 
 def points_liability_trend(ledger: DataFrame) -> DataFrame:

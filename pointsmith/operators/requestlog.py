@@ -1,18 +1,18 @@
 """Service request-log reports: outcome classes, latency percentiles and top errors.
 
 Exact percentiles use the zero-based index rule ``L[floor(p * n)]`` (so the
-median of 1, 2, 3, 4 is 3). They are computed without sorting an endpoint in
-one task: ``approx_percentile`` (a deterministic Greenwald-Khanna summary)
-brackets each target rank, an exact count places the bracket, and only the
-rows inside the bracket are ranked.
+median of 1, 2, 3, 4 is 3). They come from counts per value, never from sorting
+an endpoint's requests.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsmith.operators.limits import bounded_broadcast
 from pointsmith.session import cut_lineage
 
 # Business-rejection classes, first match wins: (substring, class). The texts
@@ -66,63 +66,30 @@ FROM c GROUP BY outcome
 
 
 def exact_percentiles(values: DataFrame, key: str, value: str,
-                      fractions: dict[str, tuple[int, int]] = PERCENTILES,
-                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                      fractions: dict[str, tuple[int, int]] = PERCENTILES) -> DataFrame:
     """Per ``key``: ``n`` and, for each named fraction a/b, the value at zero-based rank floor(a n / b).
 
-    Exact. Each target rank is bracketed by approximate percentiles at
-    ranks r -/+ 3 n / accuracy; values below the bracket are counted, values
-    inside it are ranked per (key, target), so no task ever holds more than
-    about 6 n / accuracy rows of one key. A bracket that misses its rank is
-    widened and retried.
+    Equal values are counted before the shuffle and travel as one row. The counts are cut into ranges of
+    (key, value); running totals over the ranges show which of them hold a wanted rank, and only those are added up
+    value by value. So no task holds more than one range, however often a value occurs.
     """
-    v = values.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).filter(
-        F.col("v").isNotNull())
-    names = list(fractions)
-    m = len(names)
-
-    def summary(delta: float) -> DataFrame:
-        """Count and bracketing percentiles per key, in one aggregate."""
-        probes = ([F.lit(max(0.0, a / b - delta)) for a, b in fractions.values()]
-                  + [F.lit(min(1.0, a / b + delta)) for a, b in fractions.values()])
-        return v.groupBy("k").agg(F.count(F.lit(1)).alias("n"),
-                                  F.approx_percentile("v", F.array(*probes), accuracy).alias("q"))
-
-    widen = 3.0
-    first = cut_lineage(summary(widen / accuracy), "percentile-summary")
-    n = first.select("k", "n")
-    targets = n.select("k", "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.expr(f"(n * {a}) div {b}").cast("bigint").alias("r"),
-                 F.lit(a / b).alias("p"))
-        for name, (a, b) in fractions.items()])).alias("t")).select("k", "n", "t.*")
-    while True:
-        lo_hi = first if widen == 3.0 else summary(widen / accuracy)
-        bounds = targets.join(lo_hi.select("k", "q"), "k").select(
-            "k", "n", "name", "r",
-            F.element_at("q", F.array_position(F.array(*[F.lit(x) for x in names]), F.col("name")).cast("int"))
-            .alias("lo"),
-            F.element_at("q", (F.array_position(F.array(*[F.lit(x) for x in names]), F.col("name"))
-                               + m).cast("int")).alias("hi"))
-        if widen >= accuracy:
-            bounds = bounds.withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
-        # Bounds are one row per (key, target); broadcast only while that table is small.
-        b = bounded_broadcast(bounds)
-        joined = v.join(b, "k")
-        below = joined.filter(F.col("v") < F.col("lo")).groupBy("k", "name").agg(
-            F.count(F.lit(1)).alias("below"))
-        inside = joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        ranked = inside.withColumn("rn", F.row_number().over(
-            Window.partitionBy("k", "name").orderBy("v")) - 1)
-        picked = (ranked.join(below, ["k", "name"], "left")
-                  .filter(F.col("rn") + F.coalesce("below", F.lit(0)) == F.col("r"))
-                  .select("k", "name", F.col("v").alias("value")))
-        got = cut_lineage(targets.join(picked, ["k", "name"], "left"), "percentiles")
-        missing = got.filter(F.col("value").isNull()).limit(1).count()
-        if missing == 0 or widen >= accuracy:
-            break
-        widen *= 10
-    wide = got.groupBy("k", "n").pivot("name", names).agg(F.first("value"))
-    return wide.withColumnRenamed("k", key)
+    counts = cut_lineage(
+        values.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+        .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
+        .repartitionByRange("k", "v").withColumn("part", F.spark_partition_id()), "value-counts")
+    whole = Window.partitionBy("k")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("k", "part").agg(F.sum("c").alias("size")).select(
+        "k", "part", "size", F.sum("size").over(whole).alias("n"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("low"))
+    rank = {name: F.expr(f"(n * {a}) div {b}") for name, (a, b) in fractions.items()}
+    holding = [(r >= F.col("low")) & (r < F.col("low") + F.col("size")) for r in rank.values()]
+    held = parts.filter(reduce(or_, holding)).select(F.col("k").alias("_k"), F.col("part").alias("_part"), "n", "low")
+    upto = F.col("low") + F.sum("c").over(Window.partitionBy("k", "part").orderBy("v"))
+    found = (counts.join(held, F.col("k").eqNullSafe(F.col("_k")) & (F.col("part") == F.col("_part")))
+             .withColumn("upto", upto))
+    return found.groupBy("k").agg(F.max("n").alias("n"), *(
+        F.max(F.when((r >= F.col("upto") - F.col("c")) & (r < F.col("upto")), F.col("v"))).alias(name)
+        for name, r in rank.items())).withColumnRenamed("k", key)
 
 
 def latency_summary(log: DataFrame) -> DataFrame:
@@ -130,9 +97,9 @@ def latency_summary(log: DataFrame) -> DataFrame:
     requests = log.groupBy("endpoint").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
                                            F.avg("latency_ms").cast("double").alias("mean_ms"))
     span = log.agg((F.timestamp_diff("MICROSECOND", F.min("ts"), F.max("ts")) / 1e6)).scalar()
-    pct = exact_percentiles(log, "endpoint", "latency_ms").drop("n")
+    pct = exact_percentiles(log, "endpoint", "latency_ms").drop("n").withColumnRenamed("endpoint", "_endpoint")
     per_second = F.when(span > 0, F.col("requests") / span).cast("double")
-    return (requests.join(pct, "endpoint", "left")
+    return (requests.join(pct, F.col("endpoint").eqNullSafe(F.col("_endpoint")), "left")
             .select("endpoint", "requests", "mean_ms", *[F.col(c).cast("double").alias(c) for c in PERCENTILES],
                     per_second.alias("per_second")))
 
@@ -149,7 +116,7 @@ span AS (SELECT epoch_us(max(ts)) - epoch_us(min(ts)) us FROM request_log)
 SELECT r.endpoint, CAST(count(*) AS BIGINT) requests, CAST(avg(latency_ms) AS DOUBLE) mean_ms,
   any_value(p.p50_ms) p50_ms, any_value(p.p90_ms) p90_ms, any_value(p.p99_ms) p99_ms,
   CASE WHEN any_value(span.us) > 0 THEN count(*) / (any_value(span.us) / 1e6) END per_second
-FROM request_log r LEFT JOIN p ON p.endpoint=r.endpoint, span GROUP BY r.endpoint
+FROM request_log r LEFT JOIN p ON p.endpoint IS NOT DISTINCT FROM r.endpoint, span GROUP BY r.endpoint
 """
 
 

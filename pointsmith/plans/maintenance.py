@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.operators import people, reports
+from pointsmith.operators import people, reports, rollup
 from pointsmith.operators.balances import point_balances
 from pointsmith.operators.common import STAGES, members
 from pointsmith.operators.progress import stage_flags
@@ -108,10 +108,15 @@ def roster_export_csv(spark: SparkSession, root: str, out_dir: str | None = None
     return export
 
 
-def dashboard_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_report(spark: SparkSession, root: str, out_dir: str | None = None,
+                     rollup_path: str | None = None) -> DataFrame:
+    """The dashboard as a table and as JSON. The ledger is read once, or not at all if a roll-up is stored at ``rollup_path``."""
     out_dir = out_dir or fresh_dir(spark, "dashboard")
     staff, scores, ledger = [read_table(spark, root, n) for n in ("staff", "quiz_scores", "points_ledger")]
-    snap = sinks.write_table(reports.dashboard(staff, scores, ledger), out_dir, "snapshot")
+    if rollup_path is None:
+        rollup_path = os.path.join(out_dir, "ledger_rollup")
+        rollup.write_days(rollup.roll_up(ledger), rollup_path)
+    snap = sinks.write_table(reports.dashboard(staff, scores, rollup.read_days(spark, rollup_path)), out_dir, "snapshot")
     sinks.write_report_json(snap, os.path.join(out_dir, "json"))
     return snap
 

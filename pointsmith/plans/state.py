@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.operators import balances, grants, refunds
+from pointsmith.operators import balances, grants, refunds, rollup
 from pointsmith.operators.common import members as live_members
 from pointsmith.session import fresh_dir
 from pointsmith.sources import sinks
@@ -102,6 +102,23 @@ def refund_restatement(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.read.parquet(os.path.join(out_dir, "restated"))
 
 
+def ledger_rollup_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Refunds applied to a stored ledger, and its roll-up brought up to date on the days that they change.
+
+    ``out_dir`` holds both by day; what is missing is laid out first. The dashboard's ledger figures are
+    written beside them, from the roll-up alone. A run that is started again gives the same result.
+    """
+    out_dir = out_dir or fresh_dir(spark, "ledger-rollup")
+    ledger, path = os.path.join(out_dir, "points_ledger"), os.path.join(out_dir, "ledger_rollup")
+    if not sinks.is_complete(spark, path):
+        rollup.write_days(rollup.roll_up(read_table(spark, root, "points_ledger")), path)
+    days = [r.day for r in refund_restatement(spark, root, out_dir).select("day").distinct().collect()]
+    rollup.write_days(rollup.roll_up(sinks.read_days(spark, ledger, days)), path, only=True)
+    by_day = rollup.read_days(spark, path)
+    sinks.write_table(rollup.ledger_figures(by_day), out_dir, "ledger_figures")
+    return by_day
+
+
 def _refunded_days(outcomes: DataFrame) -> list[datetime.date]:
     rows = outcomes.filter(F.col("outcome") == "refunded").select(F.to_date("created_at").alias("day")).distinct()
     return [r.day for r in rows.collect()]
