@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pointsmith.llm.graph import components
 from pointsmith.llm.wordhash import Tokenizer, mix, shingle_sets
+from pointsmith.llm.words import unused_name
 from pointsmith.operators.limits import bounded_broadcast
 from pointsmith.session import cut_lineage, ship_by_value
 
@@ -255,10 +256,15 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", d
 def keep_one(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that stay when each group of near duplicates keeps the one with the smallest id.
 
-    Of rows repeated under one id, one stays. Rows without an id all stay.
+    Of rows repeated under one id, the one with the smallest hash of its columns stays, so reruns agree. Rows
+    without an id all stay.
     """
+    name = unused_name(docs, "stays")
     kept = groups(docs, n, percent, text, doc_id).filter("doc_id = component_id").select(
-        F.col("doc_id").alias("_kept")).distinct()
+        F.col("doc_id").alias(name)).distinct()
     kept = cut_lineage(kept, "kept")
-    named = docs.join(kept, F.col(doc_id).cast("bigint") == F.col("_kept"), "left_semi").dropDuplicates([doc_id])
+    stays = docs.join(kept, F.col(doc_id).cast("bigint") == F.col(name), "left_semi")
+    whole = F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)))
+    first = stays.groupBy(F.col(doc_id).alias("id")).agg(F.min_by(whole, F.xxhash64(whole)).alias("row"))
+    named = first.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(docs.columns)))
     return named.unionByName(docs.filter(F.col(doc_id).isNull()))

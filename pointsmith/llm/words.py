@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = "[ \t-\r]+"
@@ -31,3 +31,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole``, 0 where ``whole`` is 0."""
     return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
