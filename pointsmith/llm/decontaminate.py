@@ -30,7 +30,7 @@ SHINGLE = 5
 RADIUS = 23
 FLIPS = RADIUS // 8
 MAP_BITS = 26  # 8 MB for every task, however many items there are
-ITEM_BLOCK, TEXT_BLOCK = 4 << 20, 8 << 20  # characters of items and texts that one group compares
+ITEM_BLOCK, TEXT_BLOCK = 4 << 20, 1 << 20  # characters of items and texts that one group compares
 
 
 def _signs(shingles: np.ndarray) -> np.ndarray:
@@ -200,11 +200,14 @@ def leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, text: str = "te
     def every(n: int, name: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias(name)
 
-    left = suspects.select("doc_id", "text", text_block).select("*", every(n_items, "item_block"))
-    right = items.select("item_id", "text", item_block).select("*", every(n_texts, "text_block"))
+    # With a stated number of partitions, small groups are not put together into one long task.
+    parts = min(n_items * n_texts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pair = ["text_block", "item_block"]
+    left = suspects.select("doc_id", "text", text_block).select("*", every(n_items, "item_block")).repartition(parts, *pair)
+    right = items.select("item_id", "text", item_block).select("*", every(n_texts, "text_block")).repartition(parts, *pair)
     schema = own.select("doc_id").schema.add("item_id", "long").add("similarity", "double").add(
         "first_word", "long").add("n_words", "long")
-    return left.groupBy("text_block", "item_block").cogroup(right.groupBy("text_block", "item_block")).applyInArrow(
+    return left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(
         lambda a, b: _compare(least, a, b), schema)
 
 
