@@ -5,6 +5,10 @@ pattern. Counts over the corpus then tell how strongly any other term reveals on
 them: with the surprise of an identifier e as ``-log2 P(e)`` and the pointwise mutual
 information ``log2 P(e,t) / (P(e) P(t))``, a term that takes away nearly the whole
 surprise names e as well as e itself. Such terms are generalised to a label.
+
+Most identifiers occur once, which proves nothing about the words beside them. So evidence is
+also pooled: addresses of one domain, IP addresses of one network and numbers of one issuer
+or area count together as one more entity.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ SPAN = "struct<start:int,kind:int,end:int,value:string>"
 # A term is disclosing when it takes away this share of an identifier's surprise, in at least so many different lines.
 DISCLOSURE = 0.95
 SUPPORT = 3
+# The part of an identifier that it shares with others of its pool.
+POOLS = {"email": r"@.*", "ip": r"\A[0-9]+\.[0-9]+\.[0-9]+\.", "card": r"\A(?:[0-9][\x20-]?){6}", "phone": r"\A\+(?:[^0-9]*[0-9]){5}"}
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"}
 
 
@@ -94,27 +100,40 @@ def _terms(line: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(line), r"[^\p{L}]+"), lambda x: F.length(x) >= 3))
 
 
+def _pool(span: Column) -> Column:
+    """The pool of an identifier, told apart from any identifier by its kind in front."""
+    out = F.lit(None).cast("string")
+    for i, (kind, pattern) in enumerate(POOLS.items()):
+        shared = F.regexp_extract(span["value"], pattern, 0)
+        out = F.when(span["kind"] == i, F.concat(F.lit(f"{kind} "), F.lower(shared))).otherwise(out)
+    return out
+
+
 def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
-    """``term`` and its highest ``disclosure`` for the terms that give an identifier away.
+    """``term`` and its highest ``disclosure`` for the terms that give an identifier, or a pool of them, away.
 
     ``docs`` has ``text`` and ``spans``. Lines are the contexts. The co-occurrences
     of an identifier count once per different line, so copies of a document prove nothing.
     Every line of the corpus counts for how common a term is.
     """
     lines = docs.select("spans", F.explode(F.split("text", "\n")).alias("line"))
-    entities = F.array_distinct(F.transform("spans", lambda s: s["value"]))
+    known = F.array_distinct(F.transform("spans", lambda s: F.named_struct(
+        F.lit("value"), s["value"], F.lit("pool"), _pool(s))))
     near = (docs.filter(F.size("spans") > 0)
-            .select(entities.alias("entities"), F.explode(F.split("text", "\n")).alias("line"))
-            .select(F.explode(F.filter("entities", lambda e: F.col("line").contains(e))).alias("entity"), "line"))
-    # One row per different line of an identifier, with the number of times it occurs.
-    contexts = near.groupBy("entity", F.xxhash64("line").alias("line_key")).agg(
-        F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
-    contexts = cut_lineage(contexts, "pii-contexts")
-    entity = contexts.groupBy("entity").agg(F.sum("n").alias("n_e"), F.count(F.lit(1)).alias("lines"))
-    shared = (contexts.join(entity.filter(F.col("lines") >= support), "entity")
-              .select("entity", "n_e", "n", F.explode(_terms(F.replace("line", F.col("entity"), F.lit(" ")))).alias("term"))
-              .groupBy("entity", "n_e", "term").agg(F.sum("n").alias("n_et"), F.count(F.lit(1)).alias("lines"))
-              .filter(F.col("lines") >= support))
+            .select(known.alias("known"), F.explode(F.split("text", "\n")).alias("line"))
+            .select(F.filter("known", lambda e: F.col("line").contains(e["value"])).alias("held"), "line")
+            .filter(F.size("held") > 0)
+            .select(F.explode(F.array_distinct(F.concat("held.value", "held.pool"))).alias("entity"),
+                    F.xxhash64("line").alias("line_key"),
+                    F.aggregate("held", F.col("line"), lambda acc, e: F.replace(acc, e["value"], F.lit(" "))).alias("line")))
+    # One row per different line of an entity, with the number of times it occurs.
+    contexts = cut_lineage(near.groupBy("entity", "line_key").agg(
+        F.count(F.lit(1)).alias("n"), F.first("line").alias("line")), "pii-contexts")
+    entity = contexts.groupBy("entity").agg(F.sum("n").alias("n_e"))
+    # Terms are counted before they meet their entity, so a pool with very many lines is no hot key.
+    shared = (contexts.select("entity", "n", F.explode(_terms(F.col("line"))).alias("term"))
+              .groupBy("entity", "term").agg(F.sum("n").alias("n_et"), F.count(F.lit(1)).alias("lines"))
+              .filter(F.col("lines") >= support).join(entity, "entity"))
     shared = cut_lineage(shared, "pii-shared")
     if shared.isEmpty():
         return shared.select("term", F.lit(0.0).alias("disclosure"))
