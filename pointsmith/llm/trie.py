@@ -26,19 +26,21 @@ class Trie:
         at = np.minimum(np.searchsorted(self.symbols, keys), len(self.symbols) - 1)
         return np.where(self.symbols[at] == keys, at + 1, 0)
 
-    def visits(self, keys: np.ndarray, depth: int) -> np.ndarray:
-        """How often each accepting state is reached by a walk of up to ``depth`` keys from any position."""
+    def visits(self, keys: np.ndarray, depth: int, at: np.ndarray | None = None, n: np.ndarray | None = None) -> np.ndarray:
+        """How often walks of two to ``depth`` keys reach each state: from every position, or ``n`` times from those in ``at``."""
         symbol = np.r_[self.encode(keys), np.zeros(depth, np.int64)]
-        state = symbol[:len(keys)]
-        at = np.flatnonzero((state > 0) & (self.parent[state] == ROOT))
-        state, reached = state[at], np.zeros(len(self.base), np.int64)
-        for step in range(1, depth):
+        at = np.arange(len(keys)) if at is None else at
+        n = np.ones(len(at), np.int64) if n is None else n
+        state, reached = symbol[at], np.zeros(len(self.base), np.int64)
+        on = (state > 0) & (self.parent[state] == ROOT)
+        at, state, n = at[on], state[on], n[on]
+        for _ in range(1, depth):
             at = at + 1
             after = self.base[state] + symbol[at]
             on = (symbol[at] > 0) & (self.parent[after] == state)
-            at, state = at[on], after[on]
-            reached += np.bincount(state, minlength=len(reached))
-        return reached * self.accepts
+            at, state, n = at[on], after[on], n[on]
+            np.add.at(reached, state, n)
+        return reached
 
     def spell(self, states: np.ndarray, depth: int) -> np.ndarray:
         """The keys on the way to each state, one row each, filled up with 0."""

@@ -80,3 +80,19 @@ def test_trie_counts_its_sequences():
     got = {tuple(k[k > 0].tolist()): n for k, n in zip(own.spell(states, 5), own.visits(text, 5)[states], strict=True)}
     every = Counter(tuple(text[i:i + k].tolist()) for k in range(2, 6) for i in range(len(text) - k + 1))
     assert got == {s: every[s] for s in (tuple(r[r > 0].tolist()) for r in sequences)}
+
+
+def test_texts_are_read_equally_often_however_many_phrases_are_frequent(spark, texts, monkeypatch):
+    docs, written = spark.createDataFrame(texts, "lang string, text string"), []
+    cut = phrases.cut_lineage
+    monkeypatch.setattr(phrases, "cut_lineage", lambda df, label: written.append(label) or cut(df, label))
+    monkeypatch.setattr(phrases, "REMEMBERED", 100)  # tasks send what they have added up several times
+    passes = []
+    for size in (1 << 18, 40):
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", size)
+        phrases.frequent_phrases(docs, 5)[0].collect()
+        passes.append(written[:])
+        written.clear()
+    assert passes[0] == passes[1]
+    got = sorted(map(tuple, phrases.collocations(docs, least=5, top=50).collect()))
+    assert got == expected(texts, 5, 50)
