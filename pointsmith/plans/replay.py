@@ -63,7 +63,7 @@ def campaign_replay(spark: SparkSession, root: str, batches: int = 2, out_dir: s
         ev = imports.stage_mark_events(marks.filter(_in("marked_at", lo, hi, last)), staff)
         applied = imports.apply_stage_passes(ev.filter(F.col("pre").isNull()), scores, ledger)
         scores = sinks.write_table(imports.new_scores_snapshot(scores, applied["targets"]), step, "quiz_scores")
-        rows = imports.bonus_rows(applied["bonus"].join(ev.select("seq", "at"), "seq"), staff)
+        rows = imports.bonus_rows(applied["bonus"].join(applied["events"].select("seq", "at"), "seq"), staff)
         ledger = sinks.write_table(ledger.unionByName(_appended(rows, ledger)), step, "ledger_after_marks")
         # Activity scans under the cap.
         awards = admission.award_activity_points(scans.filter(_in("scanned_at", lo, hi, last)), staff,

@@ -197,3 +197,17 @@ def test_retried_grants_leave_the_same_rows_and_an_empty_ledger_gets_dated_ones(
     ledger = read_table(spark, root, "points_ledger").limit(0)
     rows = grants.completion_bonus_rows(read_table(spark, root, "staff"), read_table(spark, root, "quiz_scores"), ledger)
     assert rows.count() and rows.filter("created_at is null").count() == 0
+
+
+def test_stage_changes_are_joined_with_people_once(spark, tmp_path, monkeypatch):
+    from pointsmith.operators import imports
+    staff_df(spark, [(1, "E1", "Ann", 0, 0), (2, "E2", "Bo", 0, 0)]).write.parquet(f"{tmp_path}/staff")
+    marks = spark.createDataFrame([(s, T0, "auto", u, "", k, True) for s, u, k in ((1, 1, 5), (2, 2, 1), (3, 1, 5))],
+                                  "seq bigint, marked_at timestamp_ntz, source string, user_id bigint, employee_id string, "
+                                  "quiz_index int, passed boolean")
+    cut, read = imports.cut_lineage, {}
+    monkeypatch.setattr(imports, "cut_lineage", lambda df, label: read.update({label: df.inputFiles()}) or cut(df, label))
+    events = imports.stage_mark_events(marks, spark.read.parquet(f"{tmp_path}/staff"))
+    applied = imports.apply_stage_passes(events, five_passes(spark, (1, 2, 3, 4)), ledger_df(spark, []))
+    assert [tuple(r) for r in applied["bonus"].collect()] == [(1, 1)]
+    assert not [f for f in read["stage-events"] if f"{tmp_path}/staff" in f]
