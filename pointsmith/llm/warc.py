@@ -24,6 +24,8 @@ ship_by_value(__name__)
 
 SMALLEST_REVISIT = 1000  # payloads of fewer bytes are always stored
 CAPTURES_PER_FILE = 2000
+# Given to the unpacker at once. It copies whatever follows the end of a member, so this must not be the rest of the file.
+STEP_BYTES = 4096
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, date string, "
           "payload_digest string, payload_bytes bigint, fields map<string,string>, payload binary")
@@ -101,11 +103,14 @@ def _members(content: bytes) -> Iterator[bytes]:
     if content[:2] != b"\x1f\x8b":
         yield content
         return
-    rest = memoryview(content)
-    while len(rest):
-        unpacker = zlib.decompressobj(31)
-        yield unpacker.decompress(rest)
-        rest = rest[len(rest) - len(unpacker.unused_data):]
+    view, at = memoryview(content), 0
+    while at < len(view):
+        unpacker, parts = zlib.decompressobj(31), []
+        while at < len(view) and not unpacker.eof:
+            given = view[at:at + STEP_BYTES]
+            parts.append(unpacker.decompress(given))
+            at += len(given) - len(unpacker.unused_data)
+        yield b"".join(parts)
 
 
 def _records(raw: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import random
+import tracemalloc
 
 from pointsmith.llm import urls, warc
 from pointsmith.session import fresh_dir
@@ -48,3 +51,17 @@ def test_archive_round_trip(spark):
         assert r.request.concurrent_to == r.response.record_id == r.capture_id
     ids = {r.page: r.capture_id for r in rows}
     assert {r.page: r.response.refers_to for r in rows if r.response.refers_to} == {1: ids[7], 3: ids[7], 6: ids[9]}
+
+
+def test_members_are_read_without_copying_the_rest_of_the_file():
+    blocks = [random.Random(i).randbytes(n) for i, n in enumerate([0, 10, 1000, 9000, 100_000] * 20)]
+    content = b"".join(gzip.compress(b) for b in blocks)
+    members = warc._members(content)
+    tracemalloc.start()
+    try:
+        first = next(members)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert most < len(content) / 10
+    assert [first, *members] == blocks
