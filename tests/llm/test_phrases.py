@@ -96,3 +96,24 @@ def test_texts_are_read_equally_often_however_many_phrases_are_frequent(spark, t
     assert passes[0] == passes[1]
     got = sorted(map(tuple, phrases.collocations(docs, least=5, top=50).collect()))
     assert got == expected(texts, 5, 50)
+
+
+def test_phrases_are_sent_once_from_each_core_however_many_files_there_are(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    sent, rows_of = spark.sparkContext.accumulator(0), phrases._spelled_rows
+
+    def counted_rows(found):
+        sent.add(len(found[0]))
+        return rows_of(found)
+
+    monkeypatch.setattr(phrases, "_spelled_rows", counted_rows)
+    docs = spark.createDataFrame([("en", "one two three four five six seven")] * 40 * cores, "lang string, text string")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1k")  # a task for each file
+    try:
+        found = phrases.frequent_phrases(docs.repartition(4 * cores), 40 * cores)[0].filter("size(keys) > 1").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(found) == 6 + 5 + 4 + 3 and {r.n for r in found} == {40 * cores}
+    assert 6 <= sent.value <= 6 * cores
